@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "fleetspark",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, AQE and no web UI."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the jobs expect: UTC, AQE and no web UI.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM also
+    runs the tasks; it takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")

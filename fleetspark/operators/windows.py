@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from fleetspark import spec
 
-UNIT_W = Window.partitionBy(spec.UNIT)
-ORDER_W = UNIT_W.orderBy(spec.CYCLE)
+def _unit():
+    """All rows of one unit."""
+    return Window.partitionBy(spec.UNIT)
+
+
+def _ordered():
+    """The unit's rows in cycle order."""
+    return _unit().orderBy(spec.CYCLE)
 
 
 def _keys() -> list[Column]:
@@ -26,20 +32,20 @@ def _keys() -> list[Column]:
 
 def rul_labels(df: DataFrame, cap: int = spec.MAX_RUL) -> DataFrame:
     """rul_uncapped = last cycle - cycle and rul = min(rul_uncapped, cap)."""
-    unc = F.max(spec.CYCLE).over(UNIT_W) - F.col(spec.CYCLE)
+    unc = F.max(spec.CYCLE).over(_unit()) - F.col(spec.CYCLE)
     return df.select(*_keys(), F.least(unc, F.lit(cap)).cast("long").alias("rul"),
                      unc.cast("long").alias("rul_uncapped"))
 
 
 def with_rul(df: DataFrame, cap: int = spec.MAX_RUL, name: str = "rul") -> DataFrame:
     """Add the capped remaining-life label to every reading."""
-    unc = F.max(spec.CYCLE).over(UNIT_W) - F.col(spec.CYCLE)
+    unc = F.max(spec.CYCLE).over(_unit()) - F.col(spec.CYCLE)
     return df.withColumn(name, F.least(unc, F.lit(cap)).cast("long"))
 
 
 def rolling_stats(df: DataFrame, columns: Sequence[str], window: int = 5) -> DataFrame:
     """Trailing mean and sample std over the current row and the ``window - 1`` before it."""
-    frame = ORDER_W.rowsBetween(-(window - 1), 0)
+    frame = _ordered().rowsBetween(-(window - 1), 0)
     out = []
     for c in columns:
         out.append(F.avg(c).over(frame).alias(f"{c}_roll_mean_{window}"))
@@ -53,26 +59,26 @@ def lag_features(df: DataFrame, columns: Sequence[str], lags: Sequence[int] = (1
     The back-fill runs as a running ``last(ignorenulls)`` in descending cycle
     order, a growing frame evaluated in one pass.
     """
-    lagged = df.select(*_keys(), *[F.lag(c, k).over(ORDER_W).alias(f"{c}_lag_{k}")
+    lagged = df.select(*_keys(), *[F.lag(c, k).over(_ordered()).alias(f"{c}_lag_{k}")
                                    for c in columns for k in lags])
-    back = UNIT_W.orderBy(F.col(spec.CYCLE).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    back = _unit().orderBy(F.col(spec.CYCLE).desc()).rowsBetween(Window.unboundedPreceding, 0)
     names = [f"{c}_lag_{k}" for c in columns for k in lags]
     return lagged.select(*_keys(), *[F.last(n, ignorenulls=True).over(back).alias(n) for n in names])
 
 
 def baseline_deviation(df: DataFrame, columns: Sequence[str], first_cycles: int = 5) -> DataFrame:
     """|x - baseline|, the baseline being the unit's mean at cycles <= first cycle + (first_cycles - 1)."""
-    lo = df.withColumn("_lo", F.min(spec.CYCLE).over(UNIT_W))
+    lo = df.withColumn("_lo", F.min(spec.CYCLE).over(_unit()))
     early = F.col(spec.CYCLE) <= F.col("_lo") + F.lit(first_cycles - 1)
     return lo.select(*_keys(), *[
-        F.abs(F.col(c) - F.avg(F.when(early, F.col(c))).over(UNIT_W)).alias(f"{c}_dev_from_init")
+        F.abs(F.col(c) - F.avg(F.when(early, F.col(c))).over(_unit())).alias(f"{c}_dev_from_init")
         for c in columns])
 
 
 def trend_slopes(df: DataFrame, columns: Sequence[str], window: int = 10) -> DataFrame:
     """Least-squares slope of the last ``window`` rows against row position; 0 below two values."""
-    pos = df.withColumn("_pos", F.row_number().over(ORDER_W).cast("double"))
-    frame = ORDER_W.rowsBetween(-(window - 1), 0)
+    pos = df.withColumn("_pos", F.row_number().over(_ordered()).cast("double"))
+    frame = _ordered().rowsBetween(-(window - 1), 0)
     return pos.select(*_keys(), *[
         F.coalesce(F.regr_slope(F.col(c), F.col("_pos")).over(frame), F.lit(0.0)).alias(f"{c}_trend_slope_{window}")
         for c in columns])
@@ -80,7 +86,7 @@ def trend_slopes(df: DataFrame, columns: Sequence[str], window: int = 10) -> Dat
 
 def expanding_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Running mean and sample std from the unit's first row to the current one."""
-    frame = ORDER_W.rowsBetween(Window.unboundedPreceding, 0)
+    frame = _ordered().rowsBetween(Window.unboundedPreceding, 0)
     out = []
     for c in columns:
         out.append(F.avg(c).over(frame).alias(f"{c}_engine_cumean"))
@@ -97,16 +103,16 @@ def unit_percentile_rank(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     out = []
     for c in columns:
-        v = UNIT_W.orderBy(F.col(c).asc_nulls_last())
+        v = _unit().orderBy(F.col(c).asc_nulls_last())
         avg_rank = (F.rank().over(v) + F.count(c).over(v)).cast("double") / F.lit(2.0)
         out.append(F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-                   .otherwise(avg_rank / F.count(c).over(UNIT_W)).alias(f"{c}_engine_rank"))
+                   .otherwise(avg_rank / F.count(c).over(_unit())).alias(f"{c}_engine_rank"))
     return df.select(*_keys(), *out)
 
 
 def cycle_features(df: DataFrame) -> DataFrame:
     """Life-stage features from the cycle and the unit's last cycle (they look ahead)."""
-    hi = F.max(spec.CYCLE).over(UNIT_W)
+    hi = F.max(spec.CYCLE).over(_unit())
     hi = F.when(hi == 0, F.lit(1)).otherwise(hi).cast("double")
     norm = F.col(spec.CYCLE).cast("double") / hi
     stage = (F.when(norm <= 0.25, 0).when(norm <= 0.5, 1).when(norm <= 0.75, 2).otherwise(3))
@@ -121,7 +127,7 @@ def cycle_features(df: DataFrame) -> DataFrame:
 
 def life_percent(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every reading against its percentage of the unit's life (cycle / last cycle * 100)."""
-    pct = F.col(spec.CYCLE).cast("double") / F.max(spec.CYCLE).over(UNIT_W).cast("double") * F.lit(100.0)
+    pct = F.col(spec.CYCLE).cast("double") / F.max(spec.CYCLE).over(_unit()).cast("double") * F.lit(100.0)
     return df.select(*_keys(), pct.alias("life_pct"), *[F.col(c) for c in columns])
 
 
@@ -148,7 +154,7 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
         b = 1.0 - 2.0 / (s + 1.0)
         if b ** (-(block - 1)) > 1e250 or b ** block > 1e-17:
             raise ValueError(f"block size {block} does not suit span {s}")
-    pos = df.withColumn("_p", (F.row_number().over(ORDER_W) - 1).cast("long"))
+    pos = df.withColumn("_p", (F.row_number().over(_ordered()) - 1).cast("long"))
     pos = pos.withColumn("_blk", F.floor(F.col("_p") / F.lit(block))).withColumn(
         "_off", (F.col("_p") - F.col("_blk") * F.lit(block)).cast("double"))
 
@@ -164,7 +170,7 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
                         .over(in_block).alias(f"_d_{c}_{s}"))
     local = pos.select(*_keys(), "_p", "_off", *sums)
 
-    before = ORDER_W.rowsBetween(Window.unboundedPreceding, -1)
+    before = _ordered().rowsBetween(Window.unboundedPreceding, -1)
     closing = F.col("_off") == F.lit(float(block - 1))
     carried = []
     for c in columns:

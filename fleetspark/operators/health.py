@@ -45,8 +45,10 @@ def unit_health(scored: DataFrame, score_col: str = "anomaly_score_norm",
     null health and status Critical.
     """
     s = F.col(score_col)
+    # The mean is summed exactly in decimals so that health, rounded from it,
+    # does not depend on the order in which partitions are added.
     agg = scored.groupBy(spec.UNIT).agg(
-        F.avg(s).alias("mean_anomaly_score"),
+        F.avg(s.cast("decimal(38,18)")).cast("double").alias("mean_anomaly_score"),
         F.max(s).alias("max_anomaly_score"),
         F.stddev_samp(s).alias("std_anomaly_score"),
         F.count_if(s >= F.lit(float(count_threshold))).cast("long").alias("anomaly_count"),

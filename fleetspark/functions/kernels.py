@@ -139,14 +139,14 @@ def score_isolation_forest(batches, feature_cols, ranges, forest, sample_size, o
 
 
 def window_summary(windows, n_features):
-    """Per window (L x k values, oldest first): last value, mean and least-squares slope per feature.
+    """Per window (L x k values, oldest first): last values, means and least-squares slopes per feature.
 
-    ``windows`` is a pandas Series of L-long sequences of k-long sequences;
-    returns an (n, 3k) float array.
+    ``windows`` is a sequence of L-long sequences of k-long sequences; returns
+    an (n, 3k) float array in the order last, mean, slope.
     """
     if len(windows) == 0:
         return np.zeros((0, 3 * n_features))
-    w = np.stack([np.stack([np.asarray(r, dtype="float64") for r in win]) for win in windows])
+    w = np.asarray([np.asarray([np.asarray(r, dtype="float64") for r in win]) for win in windows], dtype="float64")
     length = w.shape[1]
     pos = np.arange(length, dtype="float64") - (length - 1) / 2.0
     denom = float((pos * pos).sum()) or 1.0

@@ -123,11 +123,11 @@ class IsolationForest:
         forest = [(r["feature"], r["threshold"], r["left"], r["right"], r["size"]) for r in trees]
         model = IsolationForestModel(self.features, ranges, forest, m, None, seed=self.seed,
                                      contamination=self.contamination)
-        scores = model.score(readings)
-        q = fitted_row(scores.agg(F.percentile_approx("score_samples", self.contamination,
-                                                      self.offset_accuracy).alias("q")))
-        model.offset = float(q["q"])
-        rng = fitted_row(scores.agg(F.min("score_samples").alias("lo"), F.max("score_samples").alias("hi")))
-        model.train_raw_min = float(rng["lo"]) - model.offset
-        model.train_raw_max = float(rng["hi"]) - model.offset
+        # One scoring pass gives the offset (the contamination quantile) and the training score range.
+        stats = fitted_row(model.score(readings).agg(
+            F.percentile_approx("score_samples", self.contamination, self.offset_accuracy).alias("q"),
+            F.min("score_samples").alias("lo"), F.max("score_samples").alias("hi")))
+        model.offset = float(stats["q"])
+        model.train_raw_min = float(stats["lo"]) - model.offset
+        model.train_raw_max = float(stats["hi"]) - model.offset
         return model

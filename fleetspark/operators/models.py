@@ -105,7 +105,7 @@ def fit_boosted_trees(train: DataFrame, features=spec.SIGNAL_SENSORS, max_iter:
                       max_depth: int = 5, seed: int = spec.SEED) -> PipelineModel:
     _prepare(train.sparkSession)
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, stepSize=step,
-                       maxDepth=max_depth, seed=seed, checkpointInterval=10, cacheNodeIds=True,
+                       maxDepth=max_depth, seed=seed, checkpointInterval=10, cacheNodeIds=False,
                        maxMemoryInMB=tree_memory_mb(train.sparkSession))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), gbt])
     return pipe.fit(train.persist())
@@ -183,7 +183,11 @@ SUMMARY_KINDS = ("last", "mean", "slope")
 
 
 def window_features(windows: DataFrame, n_features: int = len(spec.SIGNAL_SENSORS)) -> DataFrame:
-    """Adds ``features``: last value, mean and slope of every sensor over the window (Arrow-batched)."""
+    """Adds ``features`` to a table of window arrays: last values, means and slopes (Arrow-batched).
+
+    Used where windows arrive as arrays (the stream's state); batch paths
+    compute the same summaries with window functions instead.
+    """
 
     @pandas_udf("array<double>")
     def summarise(w):
@@ -200,20 +204,35 @@ class WindowForecaster:
     model: object
     settings: ModelSettings
 
-    def windows(self, readings: DataFrame, cap: int | None = None, pad_short: bool = True) -> DataFrame:
-        scaled = self.ranges.transform(readings.select(spec.UNIT, spec.CYCLE, *self.settings.features), fill=0.0)
-        return sequences.sequence_windows(scaled, self.settings.features, self.settings.window_length, cap,
-                                          pad_short)
-
-    def last_windows(self, readings: DataFrame) -> DataFrame:
-        scaled = self.ranges.transform(readings.select(spec.UNIT, spec.CYCLE, *self.settings.features), fill=0.0)
-        return sequences.last_windows(scaled, self.settings.features, self.settings.window_length)
+    def summaries(self, readings: DataFrame, carry=()) -> DataFrame:
+        """Scaled readings (nulls as 0) summarised over each reading's window, with a ``features`` vector."""
+        feats = self.settings.features
+        scaled = self.ranges.transform(readings.select(spec.UNIT, spec.CYCLE, *feats, *carry), fill=0.0)
+        summ = sequences.window_summaries(scaled, feats, self.settings.window_length, carry)
+        vec = VectorAssembler(inputCols=sequences.summary_columns(feats), outputCol="features")
+        return vec.transform(summ)
+
+    def sample_windows(self, readings: DataFrame, pad_short: bool = True) -> DataFrame:
+        """One row per window: every reading from the L-th on, and the padded last reading of a short unit."""
+        length = self.settings.window_length
+        summ = self.summaries(readings)
+        keep = F.col("_rn") >= F.lit(length)
+        if pad_short:
+            keep = keep | ((F.col("_n") < F.lit(length)) & (F.col("_rn") == F.col("_n")))
+        return summ.filter(keep)
+
+    def last_window_rows(self, readings: DataFrame) -> DataFrame:
+        """The window ending at each unit's last reading."""
+        return self.summaries(readings).filter(F.col("_rn") == F.col("_n"))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Adds predicted_rul (clipped to [0, cap], 3 places) to rows holding ``features``."""
+        pred = round_half_even(clip(F.col("prediction"), 0, self.settings.label_cap), 3)
+        return self.model.transform(rows).withColumn("predicted_rul", pred).drop("prediction")
 
     def predict_windows(self, windows: DataFrame) -> DataFrame:
-        """Adds predicted_rul (clipped to [0, cap], 3 places) to a window table."""
-        scored = self.model.transform(window_features(windows, len(self.settings.features)))
-        pred = round_half_even(clip(F.col("prediction"), 0, self.settings.label_cap), 3)
-        return scored.withColumn("predicted_rul", pred).drop("features", "prediction")
+        """Adds predicted_rul to a table of window arrays (scaled values, oldest first)."""
+        return self.predict(window_features(windows, len(self.settings.features))).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/trees")
@@ -233,8 +252,9 @@ def fit_window_forecaster(train_readings: DataFrame, split: DataFrame, features=
                           max_depth: int = 5, step: float = 0.1, seed: int = spec.SEED):
     """Fit on windows of training units, stopping early on the held-out units' loss.
 
-    ``split`` holds (engine_id, split) with 'train' or 'validation'.  Returns
-    the forecaster and the scored held-out windows.
+    ``split`` holds (engine_id, split) with 'train' or 'validation'.  Windows
+    are summarised on the fly, never stored.  Returns the forecaster, the
+    scored held-out windows and the (persisted) training table.
     """
     spark = train_readings.sparkSession
     _prepare(spark)
@@ -242,15 +262,15 @@ def fit_window_forecaster(train_readings: DataFrame, split: DataFrame, features=
     ranges = MinMaxRanges.fit(train_readings.join(train_units, spec.UNIT, "left_semi"), features)
     settings = ModelSettings(list(features), cap, length, seed, extra={"summary": list(SUMMARY_KINDS)})
     fc = WindowForecaster(ranges, None, settings)
-    windows = fc.windows(train_readings, cap).join(split, spec.UNIT, "inner")
-    data = window_features(windows, len(features)).withColumn(
-        "is_validation", F.col("split") == "validation").withColumn("label", F.col("rul").cast("double"))
-    data = data.select(spec.UNIT, spec.CYCLE, "features", "label", "is_validation", "window").persist()
+    windows = fc.sample_windows(train_readings).join(split, spec.UNIT, "inner")
+    data = windows.select(
+        spec.UNIT, spec.CYCLE, "features", (F.col("split") == "validation").alias("is_validation"),
+        F.least(F.col("_last") - F.col(spec.CYCLE), F.lit(cap)).cast("double").alias("label"))
+    # A fixed row order inside partitions keeps the seeded split finding repeatable.
+    data = data.sortWithinPartitions(spec.UNIT, spec.CYCLE).persist()
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                        stepSize=step, seed=seed, validationIndicatorCol="is_validation", validationTol=0.001,
-                       checkpointInterval=10, cacheNodeIds=True)
+                       checkpointInterval=10, cacheNodeIds=False, maxMemoryInMB=tree_memory_mb(spark))
     fc.model = gbt.fit(data)
-    held_out = data.filter(F.col("is_validation"))
-    scored = fc.model.transform(held_out).withColumn(
-        "predicted_rul", round_half_even(clip(F.col("prediction"), 0, cap), 3))
+    scored = fc.predict(data.filter(F.col("is_validation")))
     return fc, scored, data

@@ -158,16 +158,17 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
     pos = pos.withColumn("_blk", F.floor(F.col("_p") / F.lit(block))).withColumn(
         "_off", (F.col("_p") - F.col("_blk") * F.lit(block)).cast("double"))
 
+    rates = {s: 1.0 - 2.0 / (s + 1.0) for s in spans}
+    # Per-span weights depend only on the offset: compute them once per row.
+    pos = pos.withColumns({f"_w{s}": F.pow(F.lit(1.0 / b), F.col("_off")) for s, b in rates.items()})
     in_block = Window.partitionBy(spec.UNIT, "_blk").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
     sums = []
     for c in columns:
+        present = F.col(c).isNotNull()
         for s in spans:
-            b = 1.0 - 2.0 / (s + 1.0)
-            w = F.pow(F.lit(1.0 / b), F.col("_off"))
-            sums.append(F.sum(F.when(F.col(c).isNotNull(), w * F.col(c)).otherwise(F.lit(0.0)))
-                        .over(in_block).alias(f"_n_{c}_{s}"))
-            sums.append(F.sum(F.when(F.col(c).isNotNull(), w).otherwise(F.lit(0.0)))
-                        .over(in_block).alias(f"_d_{c}_{s}"))
+            w = F.col(f"_w{s}")
+            sums.append(F.sum(F.when(present, w * F.col(c)).otherwise(F.lit(0.0))).over(in_block).alias(f"_n_{c}_{s}"))
+            sums.append(F.sum(F.when(present, w).otherwise(F.lit(0.0))).over(in_block).alias(f"_d_{c}_{s}"))
     local = pos.select(*_keys(), "_p", "_off", *sums)
 
     before = _ordered().rowsBetween(Window.unboundedPreceding, -1)
@@ -180,13 +181,13 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
                 carried.append(F.coalesce(F.last(F.when(closing, F.col(name)), ignorenulls=True).over(before),
                                           F.lit(0.0)).alias(f"_prev{name}"))
     full = local.select("*", *carried)
+    full = full.withColumns({f"_h{s}": F.pow(F.lit(b), F.col("_off")) for s, b in rates.items()})
+    full = full.withColumns({f"_b{s}": F.pow(F.lit(b), F.col("_off") + F.lit(float(block))) for s, b in rates.items()})
 
     out = []
     for c in columns:
         for s in spans:
-            b = 1.0 - 2.0 / (s + 1.0)
-            here = F.pow(F.lit(b), F.col("_off"))
-            back = F.pow(F.lit(b), F.col("_off") + F.lit(float(block)))
+            here, back = F.col(f"_h{s}"), F.col(f"_b{s}")
             num = here * F.col(f"_n_{c}_{s}") + back * F.col(f"_prev_n_{c}_{s}")
             den = here * F.col(f"_d_{c}_{s}") + back * F.col(f"_prev_d_{c}_{s}")
             out.append(F.when(den > 0, num / den).alias(f"{c}_ema_{s}"))

@@ -28,7 +28,9 @@ def fit_detector(spark: SparkSession, tables_dir: str, n_trees: int = 200, seed:
 
 def scored_readings(model: IsolationForestModel, df: DataFrame) -> DataFrame:
     """Raw score, prediction, batch-normalised score, flag and severity for every reading."""
-    raw = model.score(df)
+    # Scores are kept (keys and two doubles per reading) so the batch range and
+    # the output read them once instead of re-running the forest.
+    raw = model.score(df).select(spec.UNIT, spec.CYCLE, "anomaly_score_raw").persist()
     out = raw.select(spec.UNIT, spec.CYCLE, "anomaly_score_raw",
                      F.when(F.col("anomaly_score_raw") < 0, -1).otherwise(1).cast("int").alias("anomaly_pred"))
     out = health_ops.normalize_scores(out)

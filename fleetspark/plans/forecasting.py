@@ -117,6 +117,7 @@ def train_window_forecaster(spark: SparkSession, tables_dir: str, seed: int = sp
     return mdl.fit_window_forecaster(train, split, seed=seed) + (split,)
 
 
+
 def fit_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the window forecaster on whole validation units."""
     _, scored, _, _ = train_window_forecaster(spark, tables_dir)
@@ -154,7 +155,7 @@ def forecast_rul_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast every test unit from its last 30 readings; attach truth, confidence, risk, urgency and errors."""
     fc, _, data, _ = train_window_forecaster(spark, tables_dir)
     test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS)
-    pred = fc.predict_windows(fc.last_windows(test)).select(spec.UNIT, "predicted_rul")
+    pred = fc.predict(fc.last_window_rows(test)).select(spec.UNIT, "predicted_rul")
     actual = truth(spark, tables_dir).select(spec.UNIT, F.col("rul").cast("double").alias("actual_rul"))
     out = mnt.forecast_columns(pred.join(actual, spec.UNIT, "left"))
     return out.select(spec.UNIT, F.lit("test").alias("dataset"), "actual_rul", "predicted_rul", "confidence",
@@ -179,10 +180,8 @@ def rul_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = truth(spark, tables_dir)
     test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS).join(t.select(spec.UNIT),
                                                                                        spec.UNIT, "left_semi")
-    windows = fc.windows(test, cap=None, pad_short=False)
-    pred = fc.predict_windows(windows)
-    last = test.groupBy(spec.UNIT).agg(F.max(spec.CYCLE).alias("_last"))
-    out = pred.join(last, spec.UNIT).join(t, spec.UNIT)
+    pred = fc.predict(fc.sample_windows(test, pad_short=False))
+    out = pred.join(t, spec.UNIT)
     actual = (F.col("rul") + F.col("_last") - F.col(spec.CYCLE)).cast("double")
     return out.select(spec.UNIT, spec.CYCLE, "predicted_rul", actual.alias("actual_rul"),
                       (F.col("predicted_rul") - actual).alias("error"))
@@ -194,7 +193,7 @@ def run_forecast(spark: SparkSession, tables_dir: str, model_path: str, out_dir:
     out_dir = out_dir or scratch_path(spark, "rul-forecast")
     fc = mdl.WindowForecaster.load(spark, model_path)
     test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS)
-    pred = fc.predict_windows(fc.last_windows(test)).select(spec.UNIT, "predicted_rul")
+    pred = fc.predict(fc.last_window_rows(test)).select(spec.UNIT, "predicted_rul")
     actual = truth(spark, tables_dir).select(spec.UNIT, F.col("rul").cast("double").alias("actual_rul"))
     fcols = mnt.forecast_columns(pred.join(actual, spec.UNIT, "left")).withColumn("dataset", F.lit("test"))
     write_table(fcols, f"{out_dir}/forecasts")
@@ -205,6 +204,7 @@ def run_forecast(spark: SparkSession, tables_dir: str, model_path: str, out_dir:
                                                                "actual_rul", "predicted_rul", "model"),
                                     f"{out_dir}/metrics")}
     if trajectory:
-        windows = fc.windows(test.join(actual.select(spec.UNIT), spec.UNIT, "left_semi"), cap=None, pad_short=False)
-        paths["trajectory"] = write_table(fc.predict_windows(windows).drop("window"), f"{out_dir}/trajectory")
+        known = test.join(actual.select(spec.UNIT), spec.UNIT, "left_semi")
+        traj = fc.predict(fc.sample_windows(known, pad_short=False)).select(spec.UNIT, spec.CYCLE, "predicted_rul")
+        paths["trajectory"] = write_table(traj, f"{out_dir}/trajectory")
     return paths

@@ -213,7 +213,7 @@ def forecast_windows(forecaster, accepted: DataFrame) -> DataFrame:
     lo = [forecaster.ranges.ranges[c][0] for c in feats]
     span = [(forecaster.ranges.ranges[c][1] - forecaster.ranges.ranges[c][0]) or 1.0 for c in feats]
     scaled = F.transform(F.col("window"), lambda r: F.array(*[
-        F.coalesce(((F.get(r, i) - F.lit(lo[j])) / F.lit(span[j])), F.lit(0.0)).cast("float")
+        F.coalesce(((F.get(r, i) - F.lit(lo[j])) / F.lit(span[j])), F.lit(0.0))
         for j, i in enumerate(idx)]))
     wins = accepted.filter(F.col("window").isNotNull()).select(spec.UNIT, "run_id", spec.CYCLE,
                                                                scaled.alias("window"))

@@ -99,3 +99,22 @@ def test_sequence_windows(spark, one_unit):
     assert [v[0] for v in last["window"]] == [1, 1, 1, 3, 3, 7] and last["n_readings"] == 4
     last3 = sequences.last_windows(one_unit, ["x"], 3).first()
     assert [v[0] for v in last3["window"]] == [3, 3, 7] and last3["cycle"] == 4
+
+
+def test_native_window_summaries_match_array_form(spark):
+    import numpy as np
+
+    from fleetspark.functions import kernels
+
+    rows = [(u, c, float((c * 7 + u * 3) % 13) + 0.25 * c, float((c * c) % 5)) for u, n in ((1, 3), (2, 9), (3, 14))
+            for c in range(1, n + 1)]
+    df = spark.createDataFrame(rows, "engine_id long, cycle long, a double, b double")
+    arrays = sequences.sequence_windows(df, ["a", "b"], 6, cap=None).orderBy("engine_id", "cycle").collect()
+    native = sequences.window_summaries(df, ["a", "b"], 6)
+    keep = (F.col("_rn") >= 6) | ((F.col("_n") < 6) & (F.col("_rn") == F.col("_n")))
+    got = native.filter(keep).orderBy("engine_id", "cycle").collect()
+    assert [(r["engine_id"], r["cycle"]) for r in got] == [(r["engine_id"], r["cycle"]) for r in arrays]
+    want = kernels.window_summary([r["window"] for r in arrays], 2)
+    cols = sequences.summary_columns(["a", "b"])
+    have = np.array([[r[c] for c in cols] for r in got])
+    assert np.allclose(have, want, rtol=1e-6, atol=1e-6)

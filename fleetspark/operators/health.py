@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetspark import spec
 from fleetspark.functions import rules
 from fleetspark.functions.numeric import round_half_even
+from fleetspark.operators import segments as sg
 from fleetspark.operators.common import attach_stats
 
 
@@ -66,23 +67,19 @@ def health_index(readings: DataFrame) -> DataFrame:
 
     ``health_index = (cycle - lo)/max(hi - lo, 1)``; ``degradation_rate`` is its
     first difference in cycle order (0 on the first row).  Both use the unit's
-    last cycle, so they look ahead.
+    last cycle, so they look ahead.  The previous reading comes from a
+    one-row halo per segment, so long units are split over tasks.
     """
-    unit = Window.partitionBy(spec.UNIT)
-    ordered = unit.orderBy(spec.CYCLE)
-    lo = F.min(spec.CYCLE).over(unit)
-    hi = F.max(spec.CYCLE).over(unit)
+    framed = sg.segmented(sg.positions(readings.select(spec.UNIT, spec.CYCLE)), 1)
+    lo, hi = F.col("_lo"), F.col("_hi")
     span = F.greatest(hi - lo, F.lit(1)).cast("double")
-    prev = F.lag(spec.CYCLE, 1).over(ordered)
+    prev = F.lag(spec.CYCLE, 1).over(sg.seg_window())
     hi_idx = (F.col(spec.CYCLE) - lo).cast("double") / span
     rate = F.when(prev.isNull(), F.lit(0.0)).otherwise((F.col(spec.CYCLE) - prev).cast("double") / span)
     late = F.when(F.col(spec.CYCLE).cast("double") >= F.lit(0.7) * hi.cast("double"), 1).otherwise(0)
-    return readings.select(
-        spec.UNIT, spec.CYCLE,
-        hi_idx.alias("health_index"),
-        rate.alias("degradation_rate"),
-        late.cast("int").alias("late_life_flag"),
-    )
+    out = framed.select(spec.UNIT, spec.CYCLE, "_halo", hi_idx.alias("health_index"), rate.alias("degradation_rate"),
+                        late.cast("int").alias("late_life_flag"))
+    return out.filter(~F.col("_halo")).drop("_halo")
 
 
 def degradation_summary(readings: DataFrame, places: int = 12) -> DataFrame:

@@ -1,10 +1,14 @@
 """Per-unit time-series features built from window functions.
 
-All features of one family are produced in one ``select`` so Catalyst plans a
-single exchange by unit and one sort per ordering; windows never run
-unpartitioned.  Rows are ordered by cycle, and neighbours are defined by row
-position, so missing cycles do not matter.  Inputs must hold one row per
+Rows of a unit are ordered by cycle and neighbours are defined by row
+position, so missing cycles do not matter.  Inputs hold one row per
 (engine_id, cycle) with non-finite values already turned into nulls.
+
+No feature sorts a whole unit in one task: positions come from cycle blocks
+(``segments.positions``), bounded frames run per segment with halo rows from
+the previous segment, running totals carry across segments through a small
+per-segment table, and per-unit constants are aggregates joined back.  Only
+the within-unit rank needs a sort of each unit's values.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark import spec
+from fleetspark.operators import segments as sg
+
 
 def _unit():
     """All rows of one unit."""
@@ -30,68 +36,146 @@ def _keys() -> list[Column]:
     return [F.col(spec.UNIT), F.col(spec.CYCLE)]
 
 
+def _unit_bounds(df: DataFrame) -> DataFrame:
+    """Adds the unit's lowest and highest cycle (``_lo``, ``_hi``) by an aggregate joined on the unit."""
+    return sg.unit_stats(df, F.min(spec.CYCLE).alias("_lo"), F.max(spec.CYCLE).alias("_hi"))
+
+
 def rul_labels(df: DataFrame, cap: int = spec.MAX_RUL) -> DataFrame:
     """rul_uncapped = last cycle - cycle and rul = min(rul_uncapped, cap)."""
-    unc = F.max(spec.CYCLE).over(_unit()) - F.col(spec.CYCLE)
-    return df.select(*_keys(), F.least(unc, F.lit(cap)).cast("long").alias("rul"),
-                     unc.cast("long").alias("rul_uncapped"))
+    unc = F.col("_hi") - F.col(spec.CYCLE)
+    return _unit_bounds(df.select(*_keys())).select(
+        *_keys(), F.least(unc, F.lit(cap)).cast("long").alias("rul"), unc.cast("long").alias("rul_uncapped"))
 
 
 def with_rul(df: DataFrame, cap: int = spec.MAX_RUL, name: str = "rul") -> DataFrame:
     """Add the capped remaining-life label to every reading."""
-    unc = F.max(spec.CYCLE).over(_unit()) - F.col(spec.CYCLE)
-    return df.withColumn(name, F.least(unc, F.lit(cap)).cast("long"))
+    out = sg.unit_stats(df, F.max(spec.CYCLE).alias("_hi"))
+    return out.withColumn(name, F.least(F.col("_hi") - F.col(spec.CYCLE), F.lit(cap)).cast("long")).drop("_hi")
+
+
+def _framed(df: DataFrame, halo: int) -> DataFrame:
+    return sg.segmented(sg.positions(df), halo)
+
+
+def _own(df: DataFrame) -> DataFrame:
+    """Drop the halo copies once the frames are computed."""
+    return df.filter(~F.col("_halo"))
 
 
 def rolling_stats(df: DataFrame, columns: Sequence[str], window: int = 5) -> DataFrame:
     """Trailing mean and sample std over the current row and the ``window - 1`` before it."""
-    frame = _ordered().rowsBetween(-(window - 1), 0)
+    frame = sg.seg_window().rowsBetween(-(window - 1), 0)
     out = []
     for c in columns:
         out.append(F.avg(c).over(frame).alias(f"{c}_roll_mean_{window}"))
         out.append(F.coalesce(F.stddev_samp(c).over(frame), F.lit(0.0)).alias(f"{c}_roll_std_{window}"))
-    return df.select(*_keys(), *out)
+    return _own(_framed(df, window - 1).select(*_keys(), "_halo", *out)).drop("_halo")
 
 
 def lag_features(df: DataFrame, columns: Sequence[str], lags: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Value k rows earlier, back-filled from the next non-null lag later in the unit.
 
-    The back-fill runs as a running ``last(ignorenulls)`` in descending cycle
-    order, a growing frame evaluated in one pass.
+    The back-filled lag at position p is the first non-null value at a position
+    in [max(p - k, 0), n - 1 - k]; a unit of k rows or fewer has none.  The
+    forward search runs per segment (a running ``last`` in descending order)
+    and continues into later segments through a one-row-per-segment table.
     """
-    lagged = df.select(*_keys(), *[F.lag(c, k).over(_ordered()).alias(f"{c}_lag_{k}")
-                                   for c in columns for k in lags])
-    back = _unit().orderBy(F.col(spec.CYCLE).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    names = [f"{c}_lag_{k}" for c in columns for k in lags]
-    return lagged.select(*_keys(), *[F.last(n, ignorenulls=True).over(back).alias(n) for n in names])
+    k_max = max(lags)
+    framed = _framed(df, k_max)
+    desc = Window.partitionBy(spec.UNIT, "_seg").orderBy(F.col("_p").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    nxt = {c: F.last(F.when(F.col(c).isNotNull(), F.struct(F.col("_p").alias("p"), F.col(c).alias("x"))),
+                     ignorenulls=True).over(desc) for c in columns}
+    staged = framed.select(*_keys(), "_p", "_n", "_seg", "_halo", *[nxt[c].alias(f"_f_{c}") for c in columns])
+    # First non-null value of every later segment, carried back to each segment.
+    own = staged.filter(~F.col("_halo"))
+    seg_first = own.groupBy(spec.UNIT, "_seg").agg(
+        *[F.min_by(F.col(f"_f_{c}"), F.when(F.col(f"_f_{c}").isNotNull(), F.col("_p"))).alias(f"_s_{c}")
+          for c in columns])
+    later = Window.partitionBy(spec.UNIT).orderBy(F.col("_seg").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = seg_first.select(spec.UNIT, "_seg", *[F.last(f"_s_{c}", ignorenulls=True).over(later).alias(f"_c_{c}")
+                                                  for c in columns])
+    full = staged.join(carry, [spec.UNIT, "_seg"], "left").select(
+        *_keys(), "_p", "_n", "_seg", "_halo",
+        *[F.coalesce(F.col(f"_f_{c}"), F.col(f"_c_{c}")).alias(f"_f_{c}") for c in columns])
+    w = sg.seg_window()
+    first_row = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = []
+    for c in columns:
+        for k in lags:
+            found = F.when(F.col("_p") >= F.lit(k), F.lag(f"_f_{c}", k).over(w)).otherwise(
+                F.first(f"_f_{c}").over(first_row))
+            value = F.when((F.col("_n") > F.lit(k)) & (found["p"] <= F.col("_n") - F.lit(1 + k)), found["x"])
+            out.append(value.alias(f"{c}_lag_{k}"))
+    return _own(full.select(*_keys(), "_halo", *out)).drop("_halo")
 
 
 def baseline_deviation(df: DataFrame, columns: Sequence[str], first_cycles: int = 5) -> DataFrame:
-    """|x - baseline|, the baseline being the unit's mean at cycles <= first cycle + (first_cycles - 1)."""
-    lo = df.withColumn("_lo", F.min(spec.CYCLE).over(_unit()))
-    early = F.col(spec.CYCLE) <= F.col("_lo") + F.lit(first_cycles - 1)
-    return lo.select(*_keys(), *[
-        F.abs(F.col(c) - F.avg(F.when(early, F.col(c))).over(_unit())).alias(f"{c}_dev_from_init")
-        for c in columns])
+    """|x - baseline|, the baseline being the unit's mean at cycles <= first cycle + (first_cycles - 1).
+
+    The early readings are a few per unit, so their aggregate is tiny; it is
+    joined back on the unit.
+    """
+    lo = _unit_bounds(df.select(*_keys(), *columns))
+    early = lo.filter(F.col(spec.CYCLE) <= F.col("_lo") + F.lit(first_cycles - 1))
+    base = early.groupBy(spec.UNIT).agg(*[F.avg(c).alias(f"_b_{c}") for c in columns])
+    joined = lo.join(base, spec.UNIT, "left")
+    return joined.select(*_keys(), *[F.abs(F.col(c) - F.col(f"_b_{c}")).alias(f"{c}_dev_from_init")
+                                     for c in columns])
 
 
 def trend_slopes(df: DataFrame, columns: Sequence[str], window: int = 10) -> DataFrame:
     """Least-squares slope of the last ``window`` rows against row position; 0 below two values."""
-    pos = df.withColumn("_pos", F.row_number().over(_ordered()).cast("double"))
-    frame = _ordered().rowsBetween(-(window - 1), 0)
-    return pos.select(*_keys(), *[
-        F.coalesce(F.regr_slope(F.col(c), F.col("_pos")).over(frame), F.lit(0.0)).alias(f"{c}_trend_slope_{window}")
-        for c in columns])
+    frame = sg.seg_window().rowsBetween(-(window - 1), 0)
+    pos = F.col("_p").cast("double")
+    out = [F.coalesce(F.regr_slope(F.col(c), pos).over(frame), F.lit(0.0)).alias(f"{c}_trend_slope_{window}")
+           for c in columns]
+    return _own(_framed(df, window - 1).select(*_keys(), "_halo", *out)).drop("_halo")
 
 
 def expanding_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Running mean and sample std from the unit's first row to the current one."""
-    frame = _ordered().rowsBetween(Window.unboundedPreceding, 0)
+    """Running mean and sample std from the unit's first row to the current one.
+
+    Each segment keeps Spark's running mean and variance; the count, mean and
+    squared deviations of all earlier segments come from a one-row-per-segment
+    table and are merged with the pairwise update of Chan et al., so a long
+    unit never sits in one task and a constant series keeps a std of exactly 0.
+    """
+    framed = _framed(df, 0)
+    seg_tot = framed.groupBy(spec.UNIT, "_seg").agg(
+        *[F.count(c).alias(f"_k_{c}") for c in columns], *[F.avg(c).alias(f"_m_{c}") for c in columns],
+        *[(F.coalesce(F.var_pop(c), F.lit(0.0)) * F.count(c)).alias(f"_q_{c}") for c in columns])
+    by_seg = Window.partitionBy(spec.UNIT).orderBy("_seg")
+    whole = by_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
+    carried = []
+    for c in columns:
+        ref = F.coalesce(F.first(f"_m_{c}", ignorenulls=True).over(whole), F.lit(0.0))
+        dev = F.coalesce(F.col(f"_m_{c}") - ref, F.lit(0.0))
+        n0 = F.coalesce(F.sum(f"_k_{c}").over(before), F.lit(0))
+        s0 = F.coalesce(F.sum(F.col(f"_k_{c}") * dev).over(before), F.lit(0.0))
+        q0 = F.coalesce(F.sum(F.col(f"_q_{c}") + F.col(f"_k_{c}") * dev * dev).over(before), F.lit(0.0))
+        carried += [n0.alias(f"_n0_{c}"), F.when(n0 > 0, ref + s0 / n0).alias(f"_mean0_{c}"),
+                    F.when(n0 > 0, F.greatest(q0 - s0 * s0 / n0, F.lit(0.0))).alias(f"_m20_{c}")]
+    carry = seg_tot.select(spec.UNIT, "_seg", *carried)
+    run = sg.seg_window().rowsBetween(Window.unboundedPreceding, 0)
+    running = framed.join(carry, [spec.UNIT, "_seg"], "inner")
     out = []
     for c in columns:
-        out.append(F.avg(c).over(frame).alias(f"{c}_engine_cumean"))
-        out.append(F.coalesce(F.stddev_samp(c).over(frame), F.lit(0.0)).alias(f"{c}_engine_custd"))
-    return df.select(*_keys(), *out)
+        n0, mean0, m20 = F.col(f"_n0_{c}"), F.col(f"_mean0_{c}"), F.col(f"_m20_{c}")
+        n1 = F.count(c).over(run)
+        mean1 = F.avg(c).over(run)
+        m21 = F.coalesce(F.var_pop(c).over(run), F.lit(0.0)) * n1
+        n = n0 + n1
+        delta = F.coalesce(mean1 - mean0, F.lit(0.0))
+        mean = F.when(n0 == 0, mean1).otherwise(mean0 + delta * n1 / n)
+        m2 = m20 + m21 + delta * delta * n0 * n1 / n
+        std = F.when(n0 == 0, F.coalesce(F.stddev_samp(c).over(run), F.lit(0.0))).otherwise(
+            F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - F.lit(1)))).otherwise(F.lit(0.0)))
+        out.append(mean.alias(f"{c}_engine_cumean"))
+        out.append(std.alias(f"{c}_engine_custd"))
+    return running.select(*_keys(), *out)
 
 
 def unit_percentile_rank(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,25 +183,28 @@ def unit_percentile_rank(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``rank()`` gives the lowest rank of a tie and ``count`` over the default
     range frame the highest, so their mean is the average rank.  Nulls sort
-    last and are not counted.
+    last and are not counted.  This is the one feature that sorts each unit's
+    values in one task.
     """
+    counts = df.groupBy(spec.UNIT).agg(*[F.count(c).alias(f"_n_{c}") for c in columns])
+    base = df.join(counts, spec.UNIT, "inner")
     out = []
     for c in columns:
         v = _unit().orderBy(F.col(c).asc_nulls_last())
         avg_rank = (F.rank().over(v) + F.count(c).over(v)).cast("double") / F.lit(2.0)
         out.append(F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-                   .otherwise(avg_rank / F.count(c).over(_unit())).alias(f"{c}_engine_rank"))
-    return df.select(*_keys(), *out)
+                   .otherwise(avg_rank / F.col(f"_n_{c}")).alias(f"{c}_engine_rank"))
+    return base.select(*_keys(), *out)
 
 
 def cycle_features(df: DataFrame) -> DataFrame:
     """Life-stage features from the cycle and the unit's last cycle (they look ahead)."""
-    hi = F.max(spec.CYCLE).over(_unit())
-    hi = F.when(hi == 0, F.lit(1)).otherwise(hi).cast("double")
+    base = _unit_bounds(df.select(*_keys()))
+    hi = F.when(F.col("_hi") == 0, F.lit(1)).otherwise(F.col("_hi")).cast("double")
     norm = F.col(spec.CYCLE).cast("double") / hi
     stage = (F.when(norm <= 0.25, 0).when(norm <= 0.5, 1).when(norm <= 0.75, 2).otherwise(3))
     late = F.when(F.col(spec.CYCLE).cast("double") >= F.lit(0.7) * hi, 1).otherwise(0)
-    return df.select(
+    return base.select(
         *_keys(), norm.alias("cycle_norm"), (F.lit(1.0) - norm).alias("remaining_life_frac"),
         (F.col(spec.CYCLE) * F.col(spec.CYCLE)).cast("long").alias("cycle_squared"),
         F.log1p(F.col(spec.CYCLE).cast("double")).alias("cycle_log"),
@@ -127,8 +214,9 @@ def cycle_features(df: DataFrame) -> DataFrame:
 
 def life_percent(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every reading against its percentage of the unit's life (cycle / last cycle * 100)."""
-    pct = F.col(spec.CYCLE).cast("double") / F.max(spec.CYCLE).over(_unit()).cast("double") * F.lit(100.0)
-    return df.select(*_keys(), pct.alias("life_pct"), *[F.col(c) for c in columns])
+    base = _unit_bounds(df.select(*_keys(), *columns))
+    pct = F.col(spec.CYCLE).cast("double") / F.col("_hi").cast("double") * F.lit(100.0)
+    return base.select(*_keys(), pct.alias("life_pct"), *[F.col(c) for c in columns])
 
 
 # Positions per block of the moving-average computation.  A block must be
@@ -147,49 +235,39 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
     Computed natively, without a per-unit Python loop: positions are cut into
     blocks of ``block`` rows.  Inside a block, a running sum of ``b^-(offset) x``
     rescaled by ``b^offset`` gives the block's own part; the previous block's
-    closing sum, carried forward by a growing-frame ``last``, adds the rest.
-    Blocks further back weigh less than ``b^block``, below double precision.
+    closing sums, joined from a one-row-per-block table, add the rest.  Blocks
+    further back weigh less than ``b^block``, below double precision.
     """
     for s in spans:
         b = 1.0 - 2.0 / (s + 1.0)
         if b ** (-(block - 1)) > 1e250 or b ** block > 1e-17:
             raise ValueError(f"block size {block} does not suit span {s}")
-    pos = df.withColumn("_p", (F.row_number().over(_ordered()) - 1).cast("long"))
-    pos = pos.withColumn("_blk", F.floor(F.col("_p") / F.lit(block))).withColumn(
+    pos = sg.positions(df)
+    pos = pos.withColumn("_blk", F.floor(F.col("_p") / F.lit(block)).cast("long")).withColumn(
         "_off", (F.col("_p") - F.col("_blk") * F.lit(block)).cast("double"))
-
     rates = {s: 1.0 - 2.0 / (s + 1.0) for s in spans}
     # Per-span weights depend only on the offset: compute them once per row.
     pos = pos.withColumns({f"_w{s}": F.pow(F.lit(1.0 / b), F.col("_off")) for s, b in rates.items()})
     in_block = Window.partitionBy(spec.UNIT, "_blk").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
-    sums = []
+    sums, names = [], []
     for c in columns:
         present = F.col(c).isNotNull()
         for s in spans:
             w = F.col(f"_w{s}")
             sums.append(F.sum(F.when(present, w * F.col(c)).otherwise(F.lit(0.0))).over(in_block).alias(f"_n_{c}_{s}"))
             sums.append(F.sum(F.when(present, w).otherwise(F.lit(0.0))).over(in_block).alias(f"_d_{c}_{s}"))
-    local = pos.select(*_keys(), "_p", "_off", *sums)
-
-    before = _ordered().rowsBetween(Window.unboundedPreceding, -1)
-    closing = F.col("_off") == F.lit(float(block - 1))
-    carried = []
-    for c in columns:
-        for s in spans:
-            for k in ("n", "d"):
-                name = f"_{k}_{c}_{s}"
-                carried.append(F.coalesce(F.last(F.when(closing, F.col(name)), ignorenulls=True).over(before),
-                                          F.lit(0.0)).alias(f"_prev{name}"))
-    full = local.select("*", *carried)
+            names += [f"_n_{c}_{s}", f"_d_{c}_{s}"]
+    local = pos.select(*_keys(), "_blk", "_off", *sums)
+    closing = local.filter(F.col("_off") == F.lit(float(block - 1))).select(
+        spec.UNIT, (F.col("_blk") + 1).alias("_blk"), *[F.col(n).alias(f"_prev{n}") for n in names])
+    full = local.join(closing, [spec.UNIT, "_blk"], "left")
     full = full.withColumns({f"_h{s}": F.pow(F.lit(b), F.col("_off")) for s, b in rates.items()})
     full = full.withColumns({f"_b{s}": F.pow(F.lit(b), F.col("_off") + F.lit(float(block))) for s, b in rates.items()})
-
     out = []
     for c in columns:
         for s in spans:
             here, back = F.col(f"_h{s}"), F.col(f"_b{s}")
-            num = here * F.col(f"_n_{c}_{s}") + back * F.col(f"_prev_n_{c}_{s}")
-            den = here * F.col(f"_d_{c}_{s}") + back * F.col(f"_prev_d_{c}_{s}")
+            num = here * F.col(f"_n_{c}_{s}") + back * F.coalesce(F.col(f"_prev_n_{c}_{s}"), F.lit(0.0))
+            den = here * F.col(f"_d_{c}_{s}") + back * F.coalesce(F.col(f"_prev_d_{c}_{s}"), F.lit(0.0))
             out.append(F.when(den > 0, num / den).alias(f"{c}_ema_{s}"))
     return full.select(*_keys(), *out)
-

@@ -118,3 +118,66 @@ def test_native_window_summaries_match_array_form(spark):
     cols = sequences.summary_columns(["a", "b"])
     have = np.array([[r[c] for c in cols] for r in got])
     assert np.allclose(have, want, rtol=1e-6, atol=1e-6)
+
+
+@pytest.fixture()
+def tiny_segments(monkeypatch):
+    """Cut units into very small blocks and segments so every multi-segment path runs."""
+    from fleetspark.operators import segments
+
+    monkeypatch.setattr(segments, "BLOCK_CYCLES", 7)
+    monkeypatch.setattr(segments, "SEGMENT_ROWS", 11)
+
+
+def test_segmented_features_match_whole_unit_windows(spark, tiny_segments):
+    from pyspark.sql import Window
+
+    rows = []
+    for u, n in ((1, 3), (2, 40), (3, 95)):
+        c = 0
+        for i in range(n):
+            c += 1 + (i % 5 == 4) * 3  # gaps in cycles
+            x = None if (i * u) % 13 == 6 else float((i * 7 + u) % 17) + 0.1 * i
+            rows.append((u, c, x))
+    df = spark.createDataFrame(rows, "engine_id long, cycle long, x double")
+    w = Window.partitionBy("engine_id").orderBy("cycle")
+    ref = df.select("engine_id", "cycle", "x",
+                    F.avg("x").over(w.rowsBetween(-4, 0)).alias("m"),
+                    F.lag("x", 2).over(w).alias("l2"),
+                    F.avg("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cm"),
+                    F.coalesce(F.stddev_samp("x").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+                               F.lit(0.0)).alias("cs"),
+                    F.lag("cycle", 1).over(w).alias("pc")).orderBy("engine_id", "cycle").collect()
+    roll = _col(win.rolling_stats(df, ["x"], 5), "x_roll_mean_5")
+    assert approx(roll, 9) == approx([r["m"] for r in ref], 9)
+    exp = win.expanding_stats(df, ["x"]).orderBy("engine_id", "cycle").collect()
+    assert approx([r["x_engine_cumean"] for r in exp], 9) == approx([r["cm"] for r in ref], 9)
+    assert approx([r["x_engine_custd"] for r in exp], 9) == approx([r["cs"] for r in ref], 9)
+    # Back-filled lags: the first non-null value at positions [max(p - k, 0), n - 1 - k].
+    lags = _col(win.lag_features(df, ["x"], [2]), "x_lag_2")
+    want = []
+    for u in (1, 2, 3):
+        xs = [r[2] for r in rows if r[0] == u]
+        n = len(xs)
+        for p in range(n):
+            cand = [v for v in xs[max(p - 2, 0):max(n - 2, 0)] if v is not None] if n > 2 else []
+            want.append(cand[0] if cand else None)
+    assert lags == want
+    hi = health_ops.health_index(df).orderBy("engine_id", "cycle").collect()
+    assert [r["degradation_rate"] == 0.0 for r in hi] == [r["pc"] is None for r in ref]
+    ema = _col(win.exponential_moving_averages(df, ["x"], [5], block=97), "x_ema_5")
+    b = 1 - 2 / 6
+    want = []
+    for u in (1, 2, 3):
+        num = den = 0.0
+        for r in (r for r in rows if r[0] == u):
+            num, den = num * b, den * b
+            if r[2] is not None:
+                num, den = num + r[2], den + 1.0
+            want.append(num / den if den > 0 else None)
+    assert approx(ema, 9) == approx(want, 9)
+    seqs = sequences.sequence_windows(df.fillna(0.0), ["x"], 6, cap=None).orderBy("engine_id", "cycle").collect()
+    assert len(seqs) == 1 + (40 - 5) + (95 - 5)
+    last = sequences.last_windows(df.fillna(0.0), ["x"], 6).orderBy("engine_id").collect()
+    xs3 = [r[2] or 0.0 for r in rows if r[0] == 3]
+    assert [v[0] for v in last[2]["window"]] == pytest.approx(xs3[-6:], rel=1e-6)

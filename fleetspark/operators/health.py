@@ -70,7 +70,7 @@ def health_index(readings: DataFrame) -> DataFrame:
     last cycle, so they look ahead.  The previous reading comes from a
     one-row halo per segment, so long units are split over tasks.
     """
-    framed = sg.segmented(sg.positions(readings.select(spec.UNIT, spec.CYCLE)), 1)
+    framed = sg.segmented(sg.positions(readings.select(*sg.with_block(readings, spec.UNIT, spec.CYCLE))), 1)
     lo, hi = F.col("_lo"), F.col("_hi")
     span = F.greatest(hi - lo, F.lit(1)).cast("double")
     prev = F.lag(spec.CYCLE, 1).over(sg.seg_window())

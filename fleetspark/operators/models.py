@@ -27,6 +27,7 @@ from pyspark.sql.functions import pandas_udf
 from fleetspark import spec
 from fleetspark.functions import kernels
 from fleetspark.functions.numeric import clip, round_half_even
+from fleetspark.operators import segments as sg
 from fleetspark.operators import sequences
 from fleetspark.operators import windows as win
 from fleetspark.operators.scaling import MinMaxRanges
@@ -207,7 +208,8 @@ class WindowForecaster:
     def summaries(self, readings: DataFrame, carry=()) -> DataFrame:
         """Scaled readings (nulls as 0) summarised over each reading's window, with a ``features`` vector."""
         feats = self.settings.features
-        scaled = self.ranges.transform(readings.select(spec.UNIT, spec.CYCLE, *feats, *carry), fill=0.0)
+        kept = readings.select(*sg.with_block(readings, spec.UNIT, spec.CYCLE, *feats, *carry))
+        scaled = self.ranges.transform(kept, fill=0.0)
         summ = sequences.window_summaries(scaled, feats, self.settings.window_length, carry)
         vec = VectorAssembler(inputCols=sequences.summary_columns(feats), outputCol="features")
         return vec.transform(summ)

@@ -24,6 +24,11 @@ BLOCK_CYCLES = 1 << 16
 SEGMENT_ROWS = 1 << 16
 
 
+def with_block(df: DataFrame, *cols) -> list:
+    """``cols`` plus the cycle-block column when the rows carry one (to keep their distribution)."""
+    return [*cols, "_blk"] if "_blk" in df.columns else list(cols)
+
+
 def block_of(cycle: Column, block_cycles: int = BLOCK_CYCLES) -> Column:
     return F.floor(cycle / F.lit(block_cycles)).cast("long")
 
@@ -32,9 +37,13 @@ def positions(df: DataFrame, block_cycles: int | None = None) -> DataFrame:
     """Adds ``_p`` (0-based position in the unit, by cycle), ``_n`` (readings in the unit) and
     ``_lo`` / ``_hi`` (the unit's lowest and highest cycle).
 
-    Expects one row per (engine_id, cycle).
+    Expects one row per (engine_id, cycle).  Rows that already carry ``_blk``
+    (as de-duplicated readings do) keep it, and with it their distribution.
     """
-    staged = df.withColumn("_blk", block_of(F.col(spec.CYCLE), block_cycles or BLOCK_CYCLES))
+    if "_blk" in df.columns and block_cycles is None:
+        staged = df
+    else:
+        staged = df.withColumn("_blk", block_of(F.col(spec.CYCLE), block_cycles or BLOCK_CYCLES))
     counts = staged.groupBy(spec.UNIT, "_blk").agg(F.count("*").alias("_c"), F.min(spec.CYCLE).alias("_bl"),
                                                     F.max(spec.CYCLE).alias("_bh"))
     by_block = Window.partitionBy(spec.UNIT).orderBy("_blk")

@@ -7,8 +7,8 @@ position, so missing cycles do not matter.  Inputs hold one row per
 No feature sorts a whole unit in one task: positions come from cycle blocks
 (``segments.positions``), bounded frames run per segment with halo rows from
 the previous segment, running totals carry across segments through a small
-per-segment table, and per-unit constants are aggregates joined back.  Only
-the within-unit rank needs a sort of each unit's values.
+per-segment table, per-unit constants are aggregates joined back, and
+within-unit ranks come from counts of distinct values.
 """
 
 from __future__ import annotations
@@ -181,20 +181,24 @@ def expanding_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def unit_percentile_rank(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Average rank of the value among the unit's non-null values (ties share the mean rank), over n.
 
-    ``rank()`` gives the lowest rank of a tie and ``count`` over the default
-    range frame the highest, so their mean is the average rank.  Nulls sort
-    last and are not counted.  This is the one feature that sorts each unit's
-    values in one task.
+    Ranks come from counts of distinct values, not from sorting a unit: the
+    readings are unpivoted, counted per (unit, sensor, value) with a partial
+    aggregate, the much smaller table of distinct values gets running counts,
+    and each reading looks its value up again.  A value held by c readings
+    with ``le`` readings at or below it has average rank ``le - (c - 1)/2``.
     """
-    counts = df.groupBy(spec.UNIT).agg(*[F.count(c).alias(f"_n_{c}") for c in columns])
-    base = df.join(counts, spec.UNIT, "inner")
-    out = []
-    for c in columns:
-        v = _unit().orderBy(F.col(c).asc_nulls_last())
-        avg_rank = (F.rank().over(v) + F.count(c).over(v)).cast("double") / F.lit(2.0)
-        out.append(F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-                   .otherwise(avg_rank / F.col(f"_n_{c}")).alias(f"{c}_engine_rank"))
-    return base.select(*_keys(), *out)
+    cells = df.select(*_keys(), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("sensor"), F.col(c).cast("double").alias("x")) for c in columns])).alias("_v"))
+    cells = cells.select(*_keys(), "_v.sensor", "_v.x")
+    values = cells.filter(F.col("x").isNotNull()).groupBy(spec.UNIT, "sensor", "x").agg(F.count("*").alias("_c"))
+    per_sensor = Window.partitionBy(spec.UNIT, "sensor")
+    upto = per_sensor.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = values.select(spec.UNIT, "sensor", "x", (
+        (F.sum("_c").over(upto) - (F.col("_c") - F.lit(1)) / F.lit(2.0)) / F.sum("_c").over(per_sensor)
+    ).alias("_r"))
+    looked_up = cells.join(ranks, [spec.UNIT, "sensor", "x"], "left")
+    return looked_up.groupBy(spec.UNIT, spec.CYCLE).agg(*[
+        F.max(F.when(F.col("sensor") == c, F.col("_r"))).alias(f"{c}_engine_rank") for c in columns])
 
 
 def cycle_features(df: DataFrame) -> DataFrame:

@@ -25,12 +25,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_readings(df: DataFrame, keys: Sequence[str] = spec.KEYS) -> DataFrame:
-    """One row per (unit, cycle).
+    """One row per (unit, cycle), distributed by unit and cycle block.
 
     Rows that share the key are exact copies, so which copy survives does not
-    matter; the aggregate keeps a map-side partial step before its shuffle.
+    matter.  The rows are hashed on (engine_id, ``_blk``), the block of cycles
+    that per-unit positions are built from, so the de-duplication and the
+    positioning that follows share one shuffle, and a very long unit is spread
+    over many blocks.  ``_blk`` stays on the rows for that reason.
     """
-    return df.dropDuplicates(list(keys))
+    from fleetspark.operators.segments import block_of
+
+    staged = df.withColumn("_blk", block_of(F.col(spec.CYCLE)))
+    return staged.repartition(spec.UNIT, "_blk").dropDuplicates([*keys, "_blk"])
 
 
 def finite_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -63,6 +69,11 @@ def readings(
     return df
 
 
+def without_block(df: DataFrame) -> DataFrame:
+    """Drop the cycle-block helper column where a job's output must not show it."""
+    return df.drop("_blk")
+
+
 def truth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True remaining life of test units: (engine_id, rul)."""
     return read_table(spark, tables_dir, "test_truth").select(spec.UNIT, "rul")

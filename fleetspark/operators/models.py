@@ -60,7 +60,8 @@ def training_rows(readings: DataFrame, features=spec.SIGNAL_SENSORS, cap: int =
     labelled = win.with_rul(readings, cap, "label")
     out = labelled.select(spec.UNIT, spec.CYCLE, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in features],
                           F.col("label").cast("double").alias("label"))
-    return out.sortWithinPartitions(spec.UNIT, spec.CYCLE)
+    n_parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return out.repartition(n_parts).sortWithinPartitions(spec.UNIT, spec.CYCLE)
 
 
 def last_readings(readings: DataFrame, features=spec.SIGNAL_SENSORS) -> DataFrame:
@@ -268,8 +269,11 @@ def fit_window_forecaster(train_readings: DataFrame, split: DataFrame, features=
     data = windows.select(
         spec.UNIT, spec.CYCLE, "features", (F.col("split") == "validation").alias("is_validation"),
         F.least(F.col("_last") - F.col(spec.CYCLE), F.lit(cap)).cast("double").alias("label"))
-    # A fixed row order inside partitions keeps the seeded split finding repeatable.
-    data = data.sortWithinPartitions(spec.UNIT, spec.CYCLE).persist()
+    # Training reads this table once per boosting round: spread it evenly over a
+    # fixed number of partitions (a long unit's windows do not stay together),
+    # and fix the row order inside them so seeded split finding is repeatable.
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = data.repartition(n_parts).sortWithinPartitions(spec.UNIT, spec.CYCLE).persist()
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                        stepSize=step, seed=seed, validationIndicatorCol="is_validation", validationTol=0.001,
                        checkpointInterval=10, cacheNodeIds=False, maxMemoryInMB=tree_memory_mb(spark))

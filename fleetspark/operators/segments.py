@@ -67,8 +67,21 @@ def segmented(positioned: DataFrame, halo: int, segment_rows: int | None = None)
     own = F.struct(seg.alias("s"), F.lit(False).alias("h"))
     copy = F.struct((seg + 1).alias("s"), F.lit(True).alias("h"))
     targets = F.when(near_end & F.lit(halo > 0), F.array(own, copy)).otherwise(F.array(own))
-    return (positioned.withColumn("_t", F.explode(targets))
-            .withColumn("_seg", F.col("_t.s")).withColumn("_halo", F.col("_t.h")).drop("_t"))
+    out = (positioned.withColumn("_t", F.explode(targets))
+           .withColumn("_seg", F.col("_t.s")).withColumn("_halo", F.col("_t.h")).drop("_t"))
+    return spread(out, spec.UNIT, "_seg")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows on ``keys`` into the session's shuffle partition count.
+
+    The window stages that follow are CPU-heavy for their input size, so the
+    partition count is fixed instead of letting adaptive execution merge
+    small-looking partitions into a few long tasks.  The window reuses this
+    distribution, so it adds no shuffle of its own.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
 
 
 def seg_window() -> Window:

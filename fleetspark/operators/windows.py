@@ -251,7 +251,8 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
         "_off", (F.col("_p") - F.col("_blk") * F.lit(block)).cast("double"))
     rates = {s: 1.0 - 2.0 / (s + 1.0) for s in spans}
     # Per-span weights depend only on the offset: compute them once per row.
-    pos = pos.withColumns({f"_w{s}": F.pow(F.lit(1.0 / b), F.col("_off")) for s, b in rates.items()})
+    pos = sg.spread(pos.withColumns({f"_w{s}": F.pow(F.lit(1.0 / b), F.col("_off")) for s, b in rates.items()}),
+                    spec.UNIT, "_blk")
     in_block = Window.partitionBy(spec.UNIT, "_blk").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
     sums, names = [], []
     for c in columns:

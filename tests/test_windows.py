@@ -181,3 +181,18 @@ def test_segmented_features_match_whole_unit_windows(spark, tiny_segments):
     last = sequences.last_windows(df.fillna(0.0), ["x"], 6).orderBy("engine_id").collect()
     xs3 = [r[2] or 0.0 for r in rows if r[0] == 3]
     assert [v[0] for v in last[2]["window"]] == pytest.approx(xs3[-6:], rel=1e-6)
+
+
+def test_window_summaries_across_segments(spark, tiny_segments):
+    import numpy as np
+
+    from fleetspark.functions import kernels
+
+    rows = [(u, c, float((c * 5 + u) % 9) + 0.5 * c) for u, n in ((1, 4), (2, 50)) for c in range(1, n + 1)]
+    df = spark.createDataFrame(rows, "engine_id long, cycle long, a double")
+    arrays = sequences.sequence_windows(df, ["a"], 6, cap=None).orderBy("engine_id", "cycle").collect()
+    keep = (F.col("_rn") >= 6) | ((F.col("_n") < 6) & (F.col("_rn") == F.col("_n")))
+    got = sequences.window_summaries(df, ["a"], 6).filter(keep).orderBy("engine_id", "cycle").collect()
+    want = kernels.window_summary([r["window"] for r in arrays], 1)
+    have = np.array([[r[c] for c in sequences.summary_columns(["a"])] for r in got])
+    assert have.shape == want.shape and np.allclose(have, want, rtol=1e-6, atol=1e-6)

@@ -98,22 +98,41 @@ def grow_isolation_tree(pdf, feature_cols, seed, max_depth):
                          "right": [right], "size": [size]})
 
 
-def forest_path_lengths(x, forest):
-    """Mean path length over the trees of ``forest`` for each row of ``x``."""
-    total = np.zeros(len(x))
-    rows = np.arange(len(x))
-    for feat, thr, left, right, size in forest:
-        node = np.zeros(len(x), dtype="int64")
-        depth = np.zeros(len(x))
-        active = feat[node] >= 0
-        while active.any():
-            f = feat[node[active]]
-            go_left = x[rows[active], f] < thr[node[active]]
-            node[active] = np.where(go_left, left[node[active]], right[node[active]])
-            depth[active] += 1.0
-            active = feat[node] >= 0
-        total += depth + average_path(size[node])
-    return total / max(len(forest), 1)
+def stack_forest(forest):
+    """Pad the trees' node arrays into (trees x max nodes) matrices for vectorised traversal."""
+    width = max(len(t[0]) for t in forest)
+    n = len(forest)
+    feat = np.full((n, width), -1, dtype="int64")
+    thr = np.zeros((n, width))
+    left = np.zeros((n, width), dtype="int64")
+    right = np.zeros((n, width), dtype="int64")
+    size = np.ones((n, width))
+    for i, (f, t, lch, rch, sz) in enumerate(forest):
+        k = len(f)
+        feat[i, :k], thr[i, :k], left[i, :k], right[i, :k], size[i, :k] = f, t, lch, rch, sz
+    return feat, thr, left, right, size
+
+
+def forest_path_lengths(x, stacked):
+    """Mean path length over all trees for each row of ``x``, walking every tree at once."""
+    feat, thr, left, right, size = stacked
+    n_trees = feat.shape[0]
+    tree = np.arange(n_trees)[:, None]
+    node = np.zeros((n_trees, len(x)), dtype="int64")
+    depth = np.zeros((n_trees, len(x)))
+    rows = np.arange(len(x))[None, :]
+    while True:
+        f = feat[tree, node]
+        active = f >= 0
+        if not active.any():
+            break
+        value = x[rows, np.where(active, f, 0)]
+        go_left = value < thr[tree, node]
+        nxt = np.where(go_left, left[tree, node], right[tree, node])
+        node = np.where(active, nxt, node)
+        depth += active
+    total = depth + average_path(size[tree, node])
+    return total.mean(axis=0)
 
 
 def score_isolation_forest(batches, feature_cols, ranges, forest, sample_size, offset, key_cols):
@@ -122,7 +141,7 @@ def score_isolation_forest(batches, feature_cols, ranges, forest, sample_size, o
     ``score_samples`` is ``-2^(-mean path / c(sample_size))``: lower is more
     anomalous.  ``offset`` shifts it to the raw decision score when given.
     """
-    trees = [tuple(np.asarray(a) for a in t) for t in forest]
+    stacked = stack_forest(forest)
     lo = np.array([r[0] if r[0] is not None else 0.0 for r in ranges], dtype="float64")
     span = np.array([(r[1] - r[0]) if r[0] is not None and r[1] != r[0] else 1.0 for r in ranges], dtype="float64")
     norm = average_path(np.array([sample_size]))[0]
@@ -130,7 +149,9 @@ def score_isolation_forest(batches, feature_cols, ranges, forest, sample_size, o
         raw = pdf[list(feature_cols)].to_numpy(dtype="float64", na_value=np.nan)
         x = (raw - lo) / span
         x[~np.isfinite(x)] = 0.0
-        h = forest_path_lengths(x, trees)
+        # Bounded working memory: trees x chunk rows per step.
+        h = np.concatenate([forest_path_lengths(x[i:i + 2048], stacked) for i in range(0, len(x), 2048)]
+                           or [np.zeros(0)])
         s = -np.power(2.0, -h / norm) if norm > 0 else np.full(len(x), -1.0)
         out = pdf[list(key_cols)].copy()
         out["score_samples"] = s

@@ -89,19 +89,27 @@ class IsolationForest:
         self.offset_accuracy = offset_accuracy
 
     def _samples(self, df: DataFrame, n: int, m: int) -> DataFrame:
-        """Up to ``m`` rows per tree, chosen by the smallest per-(row, tree) hash draws."""
-        key = F.concat_ws(":", *[F.col(k).cast("string") for k in spec.KEYS])
+        """Up to ``m`` rows per tree, chosen by the smallest per-(row, tree) hash draws.
 
-        def draw(t):
-            return F.xxhash64(F.lit(self.seed), t, key).cast("double") / F.lit(2.0 ** 64) + F.lit(0.5)
+        A row takes part in a tree with probability ``keep`` (about twice the
+        needed share); one hash per row first keeps the pool of rows that can
+        take part in any tree, so the per-tree draws run on a pool of about
+        2 x trees x m rows however large the table is.
+        """
+        def draw(*parts):
+            return F.xxhash64(F.lit(self.seed), *parts).cast("double") / F.lit(2.0 ** 64) + F.lit(0.5)
 
         trees = F.sequence(F.lit(0), F.lit(self.n_trees - 1))
         if m >= n:
             picked = df.select("*", F.explode(trees).alias("tree_id"))
             return picked.select(*self.features, "tree_id")
         keep = min(1.0, 2.0 * m / n + 20.0 / n)
-        cand = df.select("*", F.explode(F.filter(trees, lambda t: draw(t) < F.lit(keep))).alias("tree_id"))
-        cand = cand.withColumn("_u", draw(F.col("tree_id")))
+        pool_share = min(1.0, 1.0 - (1.0 - keep) ** self.n_trees)
+        pool = df.filter(draw(F.lit(-1), F.col(spec.UNIT), F.col(spec.CYCLE)) < F.lit(pool_share))
+        within = keep / pool_share
+        cand = pool.select("*", F.explode(F.filter(
+            trees, lambda t: draw(t, F.col(spec.UNIT), F.col(spec.CYCLE)) < F.lit(within))).alias("tree_id"))
+        cand = cand.withColumn("_u", draw(F.col("tree_id"), F.col(spec.UNIT), F.col(spec.CYCLE)))
         from pyspark.sql import Window
         ranked = cand.withColumn("_r", F.row_number().over(Window.partitionBy("tree_id").orderBy("_u")))
         return ranked.filter(F.col("_r") <= m).select(*self.features, "tree_id")

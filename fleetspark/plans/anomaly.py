@@ -38,18 +38,26 @@ def scored_readings(model: IsolationForestModel, df: DataFrame) -> DataFrame:
     return health_ops.with_severity(out).select(*SCORED_COLUMNS)
 
 
-def fit_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on training readings and score every training reading."""
-    model = fit_detector(spark, tables_dir)
-    train = readings(spark, tables_dir, "train_cycles", columns=spec.SIGNAL_SENSORS)
-    return scored_readings(model, train)
+def fit_anomaly_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit on training readings, save the model, and write and return the scored training readings.
+
+    The unit health table is written beside them.
+    """
+    paths = run_anomaly_training(spark, tables_dir, out_dir)
+    return spark.read.parquet(paths["scored"])
+
 
+def score_anomalies_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the test histories with the detector fitted once on training readings.
 
-def score_anomalies_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the test histories with the detector fitted once on training readings."""
+    The detector is fitted and saved once, then loaded for scoring; scored
+    readings, unit health and a run summary are written.
+    """
+    out_dir = out_dir or scratch_path(spark, "anomaly-batch")
     model = fit_detector(spark, tables_dir)
-    test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS)
-    return scored_readings(model, test)
+    model.save(spark, f"{out_dir}/model")
+    paths = run_anomaly_scoring(spark, tables_dir, f"{out_dir}/model", f"{out_dir}/scoring")
+    return spark.read.parquet(paths["scored"])
 
 
 def run_anomaly_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -97,12 +105,18 @@ def live_scores(model: IsolationForestModel, df: DataFrame, key_cols=spec.KEYS)
                       round_half_even(F.lit(100.0) * (F.lit(1.0) - score), 1).alias("health_estimate"))
 
 
-def one_class_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kernel one-class boundary around the training readings; every reading labelled inside or outside."""
+def one_class_boundary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Kernel one-class boundary around the training readings; every reading labelled inside or outside.
+
+    The model (features, scaling and random features) is saved under ``out_dir``.
+    """
     from fleetspark.operators.one_class import OneClassBoundary
 
+    out_dir = out_dir or scratch_path(spark, "one-class")
     train = readings(spark, tables_dir, "train_cycles", columns=spec.SIGNAL_SENSORS)
-    return OneClassBoundary().fit(train).score(train)
+    model = OneClassBoundary().fit(train)
+    model.save(spark, f"{out_dir}/model")
+    return model.score(train)
 
 
 def detector_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

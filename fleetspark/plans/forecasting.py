@@ -30,21 +30,34 @@ def _test_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.last_readings(readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS))
 
 
-def rul_random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 15) -> DataFrame:
+def _save_pipeline(spark: SparkSession, model, name: str, out_dir: str | None) -> str:
+    """Save a fitted pipeline with its ordered feature list and label cap."""
+    path = out_dir or scratch_path(spark, name)
+    model.write().overwrite().save(f"{path}/pipeline")
+    ModelSettings(list(spec.SIGNAL_SENSORS)).save(spark, f"{path}/settings")
+    return path
+
+
+def rul_random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 15,
+                      out_dir: str | None = None) -> DataFrame:
     """Forest of 100 depth-15 trees on every training reading; forecast at each test unit's last reading."""
     model = mdl.fit_random_forest(_train(spark, tables_dir), num_trees=num_trees, max_depth=max_depth)
+    _save_pipeline(spark, model, "rul-forest", out_dir)
     return mdl.predict_clipped(model, _test_last(spark, tables_dir))
 
 
-def rul_gradient_boosting(spark: SparkSession, tables_dir: str, max_iter: int = 200) -> DataFrame:
+def rul_gradient_boosting(spark: SparkSession, tables_dir: str, max_iter: int = 200,
+                          out_dir: str | None = None) -> DataFrame:
     """200 boosted depth-5 trees (rate 0.1) on every training reading."""
     model = mdl.fit_boosted_trees(_train(spark, tables_dir), max_iter=max_iter)
+    _save_pipeline(spark, model, "rul-boosting", out_dir)
     return mdl.predict_clipped(model, _test_last(spark, tables_dir))
 
 
-def rul_kernel_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rul_kernel_regression(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gaussian-kernel regression through random Fourier features on every training reading."""
     model = mdl.FourierKernelRegression().fit(_train(spark, tables_dir))
+    model.save(spark, out_dir or scratch_path(spark, "rul-kernel"))
     return model.predict(_test_last(spark, tables_dir))
 
 
@@ -118,12 +131,14 @@ def train_window_forecaster(spark: SparkSession, tables_dir: str, seed: int = sp
 
 
 
-def fit_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out accuracy of the window forecaster on whole validation units."""
-    _, scored, _, _ = train_window_forecaster(spark, tables_dir)
-    out = metrics.regression_metrics(scored.withColumn("model", F.lit("validation")), "label", "predicted_rul",
-                                     group_col="model")
-    return out
+def fit_rul_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out accuracy of the window forecaster on whole validation units.
+
+    The model, its settings, the loss per boosting round on both sides and the
+    held-out unit list are written under ``out_dir``.
+    """
+    paths = run_rul_training(spark, tables_dir, out_dir)
+    return spark.read.parquet(paths["metrics"])
 
 
 def run_rul_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -151,15 +166,18 @@ def iteration_history(fc, data: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "side string, iteration int, loss double, mae double")
 
 
-def forecast_rul_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast every test unit from its last 30 readings; attach truth, confidence, risk, urgency and errors."""
-    fc, _, data, _ = train_window_forecaster(spark, tables_dir)
-    test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS)
-    pred = fc.predict(fc.last_window_rows(test)).select(spec.UNIT, "predicted_rul")
-    actual = truth(spark, tables_dir).select(spec.UNIT, F.col("rul").cast("double").alias("actual_rul"))
-    out = mnt.forecast_columns(pred.join(actual, spec.UNIT, "left"))
-    return out.select(spec.UNIT, F.lit("test").alias("dataset"), "actual_rul", "predicted_rul", "confidence",
-                      "risk_category", "maintenance_urgency", "error", "abs_error")
+def forecast_rul_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every test unit from its last 30 readings; attach truth, confidence, risk, urgency and errors.
+
+    The forecaster is trained and saved, then loaded to forecast; forecasts
+    are validated and written with their metrics and the per-cycle trajectory.
+    """
+    out_dir = out_dir or scratch_path(spark, "rul-batch")
+    trained = run_rul_training(spark, tables_dir, f"{out_dir}/training")
+    paths = run_forecast(spark, tables_dir, trained["model"], f"{out_dir}/forecast", trajectory=True)
+    return spark.read.parquet(paths["forecasts"]).select(
+        spec.UNIT, "dataset", "actual_rul", "predicted_rul", "confidence", "risk_category", "maintenance_urgency",
+        "error", "abs_error")
 
 
 def validate_predictions(forecasts: DataFrame, col: str = "predicted_rul", lo: float = 0.0, hi: float = 200.0) -> dict:
@@ -174,8 +192,12 @@ def validate_predictions(forecasts: DataFrame, col: str = "predicted_rul", lo: f
     return row.asDict()
 
 
-def rul_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A forecast at every full 30-reading window of each test unit with truth, beside the actual life."""
+def rul_trajectory(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A forecast at every full 30-reading window of each test unit with truth, beside the actual life.
+
+    The trajectory table is written under ``out_dir`` and read back.
+    """
+    out_dir = out_dir or scratch_path(spark, "rul-trajectory")
     fc, _, data, _ = train_window_forecaster(spark, tables_dir)
     t = truth(spark, tables_dir)
     test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS).join(t.select(spec.UNIT),
@@ -183,8 +205,11 @@ def rul_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     pred = fc.predict(fc.sample_windows(test, pad_short=False))
     out = pred.join(t, spec.UNIT)
     actual = (F.col("rul") + F.col("_last") - F.col(spec.CYCLE)).cast("double")
-    return out.select(spec.UNIT, spec.CYCLE, "predicted_rul", actual.alias("actual_rul"),
+    traj = out.select(spec.UNIT, spec.CYCLE, "predicted_rul", actual.alias("actual_rul"),
                       (F.col("predicted_rul") - actual).alias("error"))
+    write_table(traj, f"{out_dir}/trajectory")
+    data.unpersist()
+    return spark.read.parquet(f"{out_dir}/trajectory")
 
 
 def run_forecast(spark: SparkSession, tables_dir: str, model_path: str, out_dir: str | None = None,
@@ -195,14 +220,16 @@ def run_forecast(spark: SparkSession, tables_dir: str, model_path: str, out_dir:
     test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS)
     pred = fc.predict(fc.last_window_rows(test)).select(spec.UNIT, "predicted_rul")
     actual = truth(spark, tables_dir).select(spec.UNIT, F.col("rul").cast("double").alias("actual_rul"))
-    fcols = mnt.forecast_columns(pred.join(actual, spec.UNIT, "left")).withColumn("dataset", F.lit("test"))
+    fcols = mnt.forecast_columns(pred.join(actual, spec.UNIT, "left")).withColumn("dataset", F.lit("test")).select(
+        spec.UNIT, "dataset", "actual_rul", "predicted_rul", "confidence", "risk_category", "maintenance_urgency",
+        "error", "abs_error")
     write_table(fcols, f"{out_dir}/forecasts")
     fcols = spark.read.parquet(f"{out_dir}/forecasts")
     validate_predictions(fcols)
     paths = {"forecasts": f"{out_dir}/forecasts",
-             "metrics": write_table(metrics.regression_metrics(fcols.withColumn("model", F.lit("test")),
-                                                               "actual_rul", "predicted_rul", "model"),
-                                    f"{out_dir}/metrics")}
+             "metrics": write_table(metrics.regression_metrics(
+                 fcols.filter(F.col("actual_rul").isNotNull()).withColumn("model", F.lit("test")),
+                 "actual_rul", "predicted_rul", "model"), f"{out_dir}/metrics")}
     if trajectory:
         known = test.join(actual.select(spec.UNIT), spec.UNIT, "left_semi")
         traj = fc.predict(fc.sample_windows(known, pad_short=False)).select(spec.UNIT, spec.CYCLE, "predicted_rul")

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetspark.session import scratch_path
 from fleetspark.sources import raw_text
 from fleetspark.sources.sinks import write_table
 from fleetspark.sources.tables import read_table
 
 
-def ingest_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed per-cycle readings of the uploaded train and test files."""
-    readings, _, _ = raw_text.parse_readings(read_table(spark, tables_dir, "raw_lines"))
-    return readings
+def ingest_raw_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed per-cycle readings of the uploaded train and test files.
 
+    Readings, quarantined lines and per-file counts are written under ``out_dir``.
+    """
+    paths = run_ingest(spark, tables_dir, out_dir or scratch_path(spark, "ingest"))
+    return spark.read.parquet(paths["readings"])
 
-def ingest_raw_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One remaining-life label per (test file, unit number), by line position."""
-    labels, _ = raw_text.parse_truth(read_table(spark, tables_dir, "raw_lines"))
-    return labels
+
+def ingest_raw_truth(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One remaining-life label per (test file, unit number), by line position, with quarantined lines written."""
+    paths = run_ingest(spark, tables_dir, out_dir or scratch_path(spark, "ingest"))
+    return spark.read.parquet(paths["truth"])
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:

@@ -171,8 +171,11 @@ def unit_timeline(spark: SparkSession, tables_dir: str, units=None, lo: int = 1,
     return sel.select(spec.UNIT, spec.CYCLE, *[finite(c).alias(c) for c in sensors]).orderBy(spec.UNIT, spec.CYCLE)
 
 
-def minmax_scale_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signal sensors of test readings scaled to the training range (fitted once on train)."""
+def minmax_scale_sensors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Signal sensors of test readings scaled to the training range (fitted once on train, kept for reuse)."""
+    from fleetspark.session import scratch_path
+
     ranges = MinMaxRanges.fit(readings(spark, tables_dir, "train_cycles", columns=spec.SIGNAL_SENSORS))
+    ranges.save(spark, f"{out_dir or scratch_path(spark, 'ranges')}/ranges")
     test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS)
     return ranges.transform(test).select(spec.UNIT, spec.CYCLE, *spec.SIGNAL_SENSORS)

@@ -57,13 +57,19 @@ def quality_row(df: DataFrame, name: str, required=spec.REQUIRED_COLUMNS) -> Dat
     )
 
 
-def table_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One validation row per history table."""
+def table_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One validation row per history table, written before the run is allowed to fail on it."""
+    from fleetspark.session import scratch_path
+    from fleetspark.sources.sinks import write_table
+
     rows = [quality_row(read_table(spark, tables_dir, t), t) for t in HISTORY_TABLES]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out
+    path = write_table(out, f"{out_dir or scratch_path(spark, 'quality')}/report")
+    report = spark.read.parquet(path)
+    enforce(report)
+    return report
 
 
 def enforce(report: DataFrame) -> None:

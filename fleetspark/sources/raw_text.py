@@ -21,6 +21,8 @@ READING_FIELDS = ("unit_no", spec.CYCLE) + spec.MEASUREMENTS
 NUMBER_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Spellings that mean a missing value (compared lower-cased).
 NULL_TOKENS = ("nan", "n/a")
+# Consecutive line numbers ranked together when numbering the lines of a file.
+LINE_BLOCK = 1 << 16
 
 
 def is_whole(t: Column) -> Column:
@@ -87,6 +89,24 @@ def parse_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return readings, bad, counts
 
 
+def number_lines(lines: DataFrame, block_lines: int = LINE_BLOCK) -> DataFrame:
+    """Adds ``unit_no``: the 1-based rank of each line by ``line_no`` within its file.
+
+    Lines are grouped into blocks of ``block_lines`` consecutive line numbers.
+    A small table of per-block counts gives every block its first rank with a
+    window over the file's blocks; a line's rank is that offset plus its rank
+    inside the block.  No task sorts more than one block, so a very large file
+    is spread over many tasks instead of landing in one.
+    """
+    staged = lines.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)).cast("long"))
+    counts = staged.groupBy("file_name", "_blk").agg(F.count("*").alias("_c"))
+    before = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file_name", "_blk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    rank = F.row_number().over(Window.partitionBy("file_name", "_blk").orderBy("line_no"))
+    return (staged.join(offsets, ["file_name", "_blk"], "inner")
+            .withColumn("unit_no", (F.col("_off") + rank).cast("long")).drop("_blk", "_off"))
+
+
 def parse_truth(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remaining-life labels by line position, and the quarantined non-numeric lines.
 
@@ -96,9 +116,7 @@ def parse_truth(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     src = lines.filter(F.col("file_name").rlike(r"^rul_B[0-9]+\.txt$")).dropDuplicates(["file_name", "line_no"])
     text = strip_ws(F.col("line"))
     nonblank = src.select("file_name", "line_no", text.alias("text")).filter(F.col("text") != "")
-    pos = Window.partitionBy("file_name").orderBy("line_no")
-    numbered = nonblank.withColumn("unit_no", F.row_number().over(pos).cast("long")).withColumn(
-        "test_file", F.regexp_replace("file_name", r"^rul_", "test_"))
+    numbered = number_lines(nonblank).withColumn("test_file", F.regexp_replace("file_name", r"^rul_", "test_"))
     ok = is_whole(F.col("text"))
     labels = numbered.filter(ok).select("test_file", "unit_no",
                                         F.col("text").try_cast("double").cast("long").alias("rul"))

@@ -71,3 +71,30 @@ def test_made_up_lines(spark):
     assert sorted((r["test_file"], r["unit_no"], r["rul"]) for r in labels.collect()) == [
         ("test_B00009.txt", 1, 112), ("test_B00009.txt", 3, 98)]
     assert qbad.first()["unit_no"] == 2
+
+
+def test_block_numbering_equals_plain_ranks(spark):
+    # Line numbers with gaps, spread over several files and many tiny blocks.
+    rows = [("a.txt", n) for n in (1, 2, 3, 7, 8, 9, 10, 22, 23, 40)] + [("b.txt", n) for n in (5, 6, 100)] + [
+        ("c.txt", 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long")
+    got = {(r["file_name"], r["line_no"]): r["unit_no"] for r in raw_text.number_lines(lines, 3).collect()}
+    want = {}
+    for f in ("a.txt", "b.txt", "c.txt"):
+        for k, n in enumerate(sorted(n for g, n in rows if g == f), start=1):
+            want[(f, n)] = k
+    assert got == want
+
+
+def test_truth_labels_match_plain_parser(spark, odd_dir):
+    lines = spark.read.parquet(os.path.join(odd_dir, "raw_lines.parquet"))
+    pdf = lines.toPandas().drop_duplicates(["file_name", "line_no"])
+    want = set()
+    for f, g in pdf[pdf.file_name.str.match(r"^rul_B[0-9]+\.txt$")].groupby("file_name"):
+        texts = [t.strip() for t in g.sort_values("line_no").line if t.strip() != ""]
+        for k, t in enumerate(texts, start=1):
+            if _whole(t):
+                want.add((f.replace("rul_", "test_", 1), k, int(float(t))))
+    labels, _ = raw_text.parse_truth(lines)
+    got = {(r["test_file"], r["unit_no"], r["rul"]) for r in labels.collect()}
+    assert got == want

@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 SENSORS = spec.SIGNAL_SENSORS
 MEASURES = spec.SETTINGS + SENSORS
 HISTORY_KEEP = rules.HISTORY  # readings kept per key: enough for scores and forecast windows
+# A run silent this long loses its state; far beyond the hours a message can arrive late.
+IDLE_TIMEOUT_MS = 7 * 24 * 3600 * 1000
 
 LIVE_SCHEMA = StructType(
     [StructField("message_id", LongType()), StructField(spec.UNIT, LongType()), StructField("run_id", LongType()),
@@ -70,14 +72,20 @@ def clean_feed(feed: DataFrame, max_rul: float = spec.MAX_RUL) -> DataFrame:
         F.coalesce(finite("rul"), F.lit(float(max_rul))).alias("rul"), *[finite(c).alias(c) for c in MEASURES])
 
 
-def monitor_key(key, batches, state, with_windows=False):
+def monitor_key(key, batches, state, with_windows=False, idle_timeout_ms=None):
     """Stateful step for one (engine_id, run_id): accept, score and track health, in arrival order.
 
     State holds the last 30 accepted sensor rows, the last 20 scores (as
     integers), the first score and the count of accepted readings.  With
     ``with_windows`` each reading with 30 accepted readings so far also
-    carries that window (oldest first) for forecasting.
+    carries that window (oldest first) for forecasting.  With
+    ``idle_timeout_ms`` the state of a run expires once the feed's watermark
+    passes the event time of its last accepted reading, so retired runs and
+    overhauled units do not keep state forever.
     """
+    if state.hasTimedOut:
+        state.remove()
+        return
     if state.exists:
         last_cycle, history, scores, first_score, count = state.get
         history = [list(r) for r in (history or [])]
@@ -87,6 +95,7 @@ def monitor_key(key, batches, state, with_windows=False):
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["received_at", "message_id"], kind="mergesort")
     out = []
+    last_event = 0
     for row in pdf.itertuples(index=False):
         rec = row._asdict()
         cyc = int(rec[spec.CYCLE])
@@ -109,8 +118,12 @@ def monitor_key(key, batches, state, with_windows=False):
                    degradation_rate=rules.degradation_from(scores, first_score, count),
                    window=[[None if np.isnan(v) else v for v in r] for r in window] if window is not None else None)
         last_cycle = cyc
+        last_event = max(last_event, pd.Timestamp(rec["event_time"]).value // 1_000_000)
         out.append(rec)
     state.update((last_cycle, history, scores, first_score, count))
+    if idle_timeout_ms:
+        # Expire when the watermark (latest event time less the idle period) passes this run's last reading.
+        state.setTimeoutTimestamp(max(int(last_event), int(state.getCurrentWatermarkMs()), 1))
     if out:
         frame = pd.DataFrame(out)
         frame = frame[[f.name for f in OUT_FIELDS]]
@@ -119,14 +132,26 @@ def monitor_key(key, batches, state, with_windows=False):
         yield frame
 
 
-def monitored(stream: DataFrame, with_windows: bool = False) -> DataFrame:
-    """The keyed stateful step over a (streaming or static) feed: every message with its fate and scores."""
+def monitored(stream: DataFrame, with_windows: bool = False, idle_timeout_ms: int | None = None) -> DataFrame:
+    """The keyed stateful step over a (streaming or static) feed: every message with its fate and scores.
+
+    ``idle_timeout_ms`` applies to streams only.  It becomes the watermark
+    delay on ``event_time``: a run whose last reading lies that far behind the
+    feed's latest event time loses its state, and a message arriving more than
+    that late is dropped by the watermark.  It should be far longer than the
+    latest a message can arrive.
+    """
+    idle = idle_timeout_ms if stream.isStreaming else None
+    feed = clean_feed(stream)
+    if idle:
+        feed = feed.withWatermark("event_time", f"{int(idle)} milliseconds")
 
     def step(key, batches, state):
-        return monitor_key(key, batches, state, with_windows)
+        return monitor_key(key, batches, state, with_windows, idle)
 
-    return clean_feed(stream).groupBy(spec.UNIT, "run_id").applyInPandasWithState(
-        step, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    timeout = GroupStateTimeout.EventTimeTimeout if idle else GroupStateTimeout.NoTimeout
+    return feed.groupBy(spec.UNIT, "run_id").applyInPandasWithState(
+        step, OUT_SCHEMA, STATE_SCHEMA, "append", timeout)
 
 
 # ---- sinks ----------------------------------------------------------------------
@@ -223,10 +248,12 @@ def forecast_windows(forecaster, accepted: DataFrame) -> DataFrame:
 
 
 def run_live_monitor(spark: SparkSession, source_dir: str, out_root: str, detector=None, forecaster=None,
-                     max_files_per_trigger: int | None = None, file_glob: str | None = None) -> LiveOutputs:
+                     max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                     idle_timeout_ms: int | None = IDLE_TIMEOUT_MS) -> LiveOutputs:
     """Process everything available in ``source_dir`` (Parquet files of the feed) and stop.
 
     ``file_glob`` limits the stream to matching file names in the folder.
+    ``idle_timeout_ms`` drops the state of runs that have been silent that long.
 
     Restartable: the checkpoint under ``out_root`` records progress and state,
     and a later call picks up only new files.
@@ -238,7 +265,7 @@ def run_live_monitor(spark: SparkSession, source_dir: str, out_root: str, detect
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
-    query = (monitored(stream, with_windows=forecaster is not None).writeStream
+    query = (monitored(stream, with_windows=forecaster is not None, idle_timeout_ms=idle_timeout_ms).writeStream
              .foreachBatch(lambda df, bid: process_batch(spark, out, df, bid, detector, forecaster))
              .option("checkpointLocation", out.path("checkpoint"))
              .trigger(availableNow=True)

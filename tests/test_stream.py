@@ -110,3 +110,43 @@ def test_history_is_bounded(spark, feed_dir):
     per_unit = {r[0]: r[1] for r in hist.groupBy(spec.UNIT).count().collect()}
     assert per_unit == {1: 10, 2: 10}
     assert hist.filter("engine_id = 1").select("run_id").distinct().first()[0] == 2
+
+
+class _State:
+    """Just enough of a group state to drive the keyed step directly."""
+
+    def __init__(self, timed_out=False):
+        self.hasTimedOut = timed_out
+        self.exists = False
+        self.removed = False
+        self.saved = None
+        self.duration = None
+
+    def remove(self):
+        self.removed = True
+
+    def update(self, value):
+        self.saved = value
+
+    def setTimeoutTimestamp(self, ms):
+        self.duration = ms
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+def test_idle_run_loses_its_state():
+    state = _State(timed_out=True)
+    assert list(live.monitor_key((1, 1), iter([]), state, idle_timeout_ms=live.IDLE_TIMEOUT_MS)) == []
+    assert state.removed and state.saved is None
+
+
+def test_active_run_expires_after_its_last_reading(spark):
+    pdf = live.clean_feed(spark.createDataFrame(made_up_feed(), live.LIVE_SCHEMA)).filter(
+        "engine_id = 2").toPandas()
+    state = _State()
+    out = list(live.monitor_key((2, 1), iter([pdf]), state, idle_timeout_ms=live.IDLE_TIMEOUT_MS))
+    accepted = [f for f in out if len(f)]
+    last = max(int(f.loc[f.status_in == "accepted", "event_time"].max().value // 1_000_000) for f in accepted)
+    assert state.duration == last and state.saved is not None
+    assert sum(len(f) for f in out) == len(pdf)

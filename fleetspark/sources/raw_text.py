@@ -21,6 +21,8 @@ READING_FIELDS = ("unit_no", spec.CYCLE) + spec.MEASUREMENTS
 NUMBER_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Spellings that mean a missing value (compared lower-cased).
 NULL_TOKENS = ("nan", "n/a")
+# Names of uploaded remaining-life files.
+TRUTH_FILE_RE = r"^rul_B[0-9]+\.txt$"
 # Consecutive line numbers ranked together when numbering the lines of a file.
 LINE_BLOCK = 1 << 16
 
@@ -113,7 +115,7 @@ def parse_truth(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     The k-th non-blank line of ``rul_Bnnnnn.txt`` (in line order) labels unit k
     of ``test_Bnnnnn.txt``; a bad line is set aside but keeps its position.
     """
-    src = lines.filter(F.col("file_name").rlike(r"^rul_B[0-9]+\.txt$")).dropDuplicates(["file_name", "line_no"])
+    src = lines.filter(F.col("file_name").rlike(TRUTH_FILE_RE)).dropDuplicates(["file_name", "line_no"])
     text = strip_ws(F.col("line"))
     nonblank = src.select("file_name", "line_no", text.alias("text")).filter(F.col("text") != "")
     numbered = number_lines(nonblank).withColumn("test_file", F.regexp_replace("file_name", r"^rul_", "test_"))
@@ -124,3 +126,13 @@ def parse_truth(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                                       F.lit("not a whole number").alias("reason"),
                                       F.substring("text", 1, 200).alias("line_start"))
     return labels.filter(F.col("rul").isNotNull()), bad
+
+
+def truth_counts(lines: DataFrame) -> DataFrame:
+    """Per truth file, the numbers of good (whole number), skipped (blank) and bad lines."""
+    src = lines.filter(F.col("file_name").rlike(TRUTH_FILE_RE)).dropDuplicates(["file_name", "line_no"])
+    text = strip_ws(F.col("line"))
+    return src.groupBy("file_name").agg(
+        F.count_if((text != "") & is_whole(text)).cast("long").alias("good_lines"),
+        F.count_if(text == "").cast("long").alias("skipped_lines"),
+        F.count_if((text != "") & ~is_whole(text)).cast("long").alias("bad_lines"))

@@ -98,3 +98,26 @@ def test_truth_labels_match_plain_parser(spark, odd_dir):
     labels, _ = raw_text.parse_truth(lines)
     got = {(r["test_file"], r["unit_no"], r["rul"]) for r in labels.collect()}
     assert got == want
+
+
+def test_file_counts_match_plain_parser(spark, odd_dir):
+    from fleetspark.plans import ingest
+
+    pdf = spark.read.parquet(os.path.join(odd_dir, "raw_lines.parquet")).toPandas().drop_duplicates(
+        ["file_name", "line_no"])
+    want = {}
+    for f, g in pdf.groupby("file_name"):
+        texts = [t.strip() for t in g.line]
+        if re.match(r"^rul_B[0-9]+\.txt$", f):
+            good = sum(1 for t in texts if t and _whole(t))
+            skipped = sum(1 for t in texts if not t)
+            want[(f, "truth")] = (good, skipped, len(texts) - good - skipped)
+        elif f.startswith("train_") or f.startswith("test_"):
+            skipped = sum(1 for t in texts if not t or t.startswith("#"))
+            good = sum(1 for t in texts if t and not t.startswith("#") and len(t.split()) == 26
+                       and all(NUMBER.match(x) or x in ("nan", "n/a") for x in t.lower().split())
+                       and _whole(t.split()[0]) and _whole(t.split()[1]))
+            want[(f, "readings")] = (good, skipped, len(texts) - good - skipped)
+    got = {(r["file_name"], r["kind"]): (r["good_lines"], r["skipped_lines"], r["bad_lines"])
+           for r in ingest.ingest_file_counts(spark, odd_dir).collect()}
+    assert got == want

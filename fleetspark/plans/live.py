@@ -28,6 +28,11 @@ def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "message_id", *KEYS, "event_time", "rul", *spec.SETTINGS, *spec.SIGNAL_SENSORS)
 
 
+def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the feed, how many messages were accepted, dropped as repeats and dropped as late."""
+    return live.ingest_counts(spark, _run(spark, tables_dir))
+
+
 def stream_anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_all(spark, _run(spark, tables_dir), "scored").select(*KEYS, "anomaly_score")
 

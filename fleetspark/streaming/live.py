@@ -280,6 +280,15 @@ def read_all(spark: SparkSession, out: LiveOutputs, name: str) -> DataFrame:
     return spark.read.parquet(out.path(name)).drop("batch_id")
 
 
+def ingest_counts(spark: SparkSession, out: LiveOutputs) -> DataFrame:
+    """Per micro-batch: messages accepted, dropped as repeats and dropped as late or out of order."""
+    fates = ("accepted", "repeat", "late")
+    per_batch = (spark.read.parquet(out.path("ingest_counts")).groupBy("batch_id").pivot("status_in", list(fates))
+                 .agg(F.sum("messages")))
+    return per_batch.select(F.col("batch_id").cast("long").alias("batch_id"),
+                            *[F.coalesce(F.col(f), F.lit(0)).cast("long").alias(f"{f}_messages") for f in fates])
+
+
 def latest_state(spark: SparkSession, out: LiveOutputs) -> DataFrame:
     versions = spark.read.parquet(out.path("unit_state"))
     last = versions.agg(F.max("v")).first()[0]

@@ -93,6 +93,18 @@ def test_stream_equals_twin_after_restart(spark, feed_dir):
     assert counts["late"] >= 1 and counts["repeat"] >= 1
     snap = live.last_snapshot(spark, outputs).first()
     assert snap["active_units"] == 2
+    # Per-batch fates add up to the fates the batch twin gives every message.
+    per_batch = live.ingest_counts(spark, outputs).collect()
+    assert len(per_batch) >= 2
+    fates = {}
+    last = {}
+    for r in sorted(made_up_feed(), key=lambda r: (r[5], r[0])):
+        key, cyc = (r[1], r[2]), r[3]
+        fate = "accepted" if key not in last or cyc > last[key] else ("repeat" if cyc == last[key] else "late")
+        last[key] = max(cyc, last.get(key, cyc))
+        fates[fate] = fates.get(fate, 0) + 1
+    assert {f: sum(r[f"{f}_messages"] for r in per_batch) for f in ("accepted", "repeat", "late")} == {
+        f: fates.get(f, 0) for f in ("accepted", "repeat", "late")}
 
 
 def test_first_scores_are_baseline(spark, feed_dir):

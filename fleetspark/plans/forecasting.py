@@ -79,7 +79,7 @@ def model_save_and_reload(spark: SparkSession, tables_dir: str, path: str | None
     from pyspark.ml import PipelineModel
 
     fresh = spark.newSession()
-    loaded = PipelineModel.load(f"{path}/pipeline")
+    loaded = PipelineModel.read().session(fresh).load(f"{path}/pipeline")
     settings = ModelSettings.load(fresh, f"{path}/settings")
     last = _test_last(spark, tables_dir)
     before = mdl.predict_clipped(model, last).withColumnRenamed("predicted_rul", "predicted_before")

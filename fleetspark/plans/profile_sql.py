@@ -146,6 +146,6 @@ ORDER BY engine_id, cycle
 TABLE_QUALITY_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, count(DISTINCT engine_id)::BIGINT AS unit_count,
        sum({' + '.join(f'(({c} IS NULL) OR isnan({c}::DOUBLE))::INT' for c in spec.REQUIRED_COLUMNS)})::BIGINT AS null_cells,
-       sum({' + '.join(f'(isinf({c}))::INT' for c in spec.MEASUREMENTS)})::BIGINT AS infinite_cells,
+       sum({' + '.join(f'coalesce(isinf({c}), false)::INT' for c in spec.MEASUREMENTS)})::BIGINT AS infinite_cells,
        (count(*) - count(DISTINCT (engine_id, cycle)))::BIGINT AS duplicate_keys, count(*) > 0 AS passed
     FROM {t}""" for t in ("train_cycles", "test_cycles"))

@@ -35,7 +35,7 @@ def quality_row(df: DataFrame, name: str, required=spec.REQUIRED_COLUMNS) -> Dat
         return (col.isNull() | F.isnan(col)) if c not in spec.KEYS else col.isNull()
 
     def is_inf(c):
-        return F.abs(F.col(c)) == F.lit(float("inf"))
+        return F.coalesce(F.abs(F.col(c)) == F.lit(float("inf")), F.lit(False))
 
     null_cells = sum((is_missing(c).cast("long") for c in present), F.lit(0).cast("long"))
     inf_cells = sum((is_inf(c).cast("long") for c in numeric_meas), F.lit(0).cast("long"))

@@ -83,7 +83,7 @@ def parse_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     readings = (good.withColumn("_k", F.row_number().over(first)).filter(F.col("_k") == 1)
                 .drop("_k", "line_no"))
     bad = staged.filter(F.col("status") == "bad").select("file_name", "line_no", "reason",
-                                                         F.substring("line", 1, 200).alias("line_start"))
+                                                         F.col("line"))
     counts = staged.groupBy("file_name").agg(
         F.count_if(F.col("status") == "good").cast("long").alias("good_lines"),
         F.count_if(F.col("status") == "skipped").cast("long").alias("skipped_lines"),
@@ -124,7 +124,7 @@ def parse_truth(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                                         F.col("text").try_cast("double").cast("long").alias("rul"))
     bad = numbered.filter(~ok).select("file_name", "line_no", "unit_no",
                                       F.lit("not a whole number").alias("reason"),
-                                      F.substring("text", 1, 200).alias("line_start"))
+                                      F.col("text").alias("line"))
     return labels.filter(F.col("rul").isNotNull()), bad
 
 

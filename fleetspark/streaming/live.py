@@ -17,7 +17,6 @@ merged from the previous version, so replaying a batch leaves it unchanged.
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +36,7 @@ log = logging.getLogger(__name__)
 SENSORS = spec.SIGNAL_SENSORS
 MEASURES = spec.SETTINGS + SENSORS
 HISTORY_KEEP = rules.HISTORY  # readings kept per key: enough for scores and forecast windows
-# A run silent this long loses its state; far beyond the hours a message can arrive late.
+# An idle period for feeds that need one; far beyond the hours a message can arrive late.
 IDLE_TIMEOUT_MS = 7 * 24 * 3600 * 1000
 
 LIVE_SCHEMA = StructType(
@@ -52,6 +51,7 @@ STATE_SCHEMA = StructType([
     StructField("scores", ArrayType(LongType())),
     StructField("first_score", LongType()),
     StructField("count", LongType()),
+    StructField("last_event", LongType()),
 ])
 
 OUT_FIELDS = ([StructField("status_in", StringType()), StructField("message_id", LongType()),
@@ -87,15 +87,14 @@ def monitor_key(key, batches, state, with_windows=False, idle_timeout_ms=None):
         state.remove()
         return
     if state.exists:
-        last_cycle, history, scores, first_score, count = state.get
+        last_cycle, history, scores, first_score, count, last_event = state.get
         history = [list(r) for r in (history or [])]
         scores = list(scores or [])
     else:
-        last_cycle, history, scores, first_score, count = None, [], [], None, 0
+        last_cycle, history, scores, first_score, count, last_event = None, [], [], None, 0, 0
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["received_at", "message_id"], kind="mergesort")
     out = []
-    last_event = 0
     for row in pdf.itertuples(index=False):
         rec = row._asdict()
         cyc = int(rec[spec.CYCLE])
@@ -120,7 +119,7 @@ def monitor_key(key, batches, state, with_windows=False, idle_timeout_ms=None):
         last_cycle = cyc
         last_event = max(last_event, pd.Timestamp(rec["event_time"]).value // 1_000_000)
         out.append(rec)
-    state.update((last_cycle, history, scores, first_score, count))
+    state.update((last_cycle, history, scores, first_score, count, int(last_event)))
     if idle_timeout_ms:
         # Expire when the watermark (latest event time less the idle period) passes this run's last reading.
         state.setTimeoutTimestamp(max(int(last_event), int(state.getCurrentWatermarkMs()), 1))
@@ -177,7 +176,7 @@ def merge_unit_state(spark: SparkSession, out: LiveOutputs, batch: DataFrame, ba
         F.count_if(F.col("is_anomaly")).cast("long").alias("anomaly_events"))
     prev_path = out.path(f"unit_state/v={batch_id - 1}")
     parts = [fresh]
-    if batch_id > 0 and _exists(prev_path):
+    if batch_id > 0 and _exists(spark, prev_path):
         prev = spark.read.parquet(prev_path)
         parts.append(prev.select(spec.UNIT, "run_id", F.struct(*cols).alias("_row"), "anomaly_events"))
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -190,9 +189,10 @@ def merge_unit_state(spark: SparkSession, out: LiveOutputs, batch: DataFrame, ba
     return spark.read.parquet(path)
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(local) if "://" not in path else True
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists in the file system that Spark itself would use for it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
 def fleet_snapshot(state: DataFrame) -> DataFrame:
@@ -249,11 +249,11 @@ def forecast_windows(forecaster, accepted: DataFrame) -> DataFrame:
 
 def run_live_monitor(spark: SparkSession, source_dir: str, out_root: str, detector=None, forecaster=None,
                      max_files_per_trigger: int | None = None, file_glob: str | None = None,
-                     idle_timeout_ms: int | None = IDLE_TIMEOUT_MS) -> LiveOutputs:
+                     idle_timeout_ms: int | None = None) -> LiveOutputs:
     """Process everything available in ``source_dir`` (Parquet files of the feed) and stop.
 
     ``file_glob`` limits the stream to matching file names in the folder.
-    ``idle_timeout_ms`` drops the state of runs that have been silent that long.
+    By default every run keeps its state; ``idle_timeout_ms`` drops that of runs silent that long.
 
     Restartable: the checkpoint under ``out_root`` records progress and state,
     and a later call picks up only new files.

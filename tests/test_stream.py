@@ -162,3 +162,13 @@ def test_active_run_expires_after_its_last_reading(spark):
     last = max(int(f.loc[f.status_in == "accepted", "event_time"].max().value // 1_000_000) for f in accepted)
     assert state.duration == last and state.saved is not None
     assert sum(len(f) for f in out) == len(pdf)
+
+
+def test_repeats_alone_do_not_shorten_a_runs_life(spark):
+    pdf = live.clean_feed(spark.createDataFrame(made_up_feed(), live.LIVE_SCHEMA)).filter("engine_id = 2").toPandas()
+    state = _State()
+    list(live.monitor_key((2, 1), iter([pdf]), state, idle_timeout_ms=live.IDLE_TIMEOUT_MS))
+    last, state.get, state.exists = state.duration, state.saved, True
+    repeat = pdf[pdf.cycle == pdf.cycle.max()]
+    out = list(live.monitor_key((2, 1), iter([repeat]), state, idle_timeout_ms=live.IDLE_TIMEOUT_MS))
+    assert set(out[0].status_in) == {"repeat"} and state.duration == last

@@ -6,10 +6,11 @@
    equal passages as one.
 2. The passages of a bucket of anchors are cut into shards.  Each shard is
    suffix-sorted into its Burrows-Wheeler transform.  The transforms are merged by
-   refining their interleaving: every round orders all suffixes by one more byte,
+   refining their interleaving: every round orders all suffixes by one more symbol,
    using the last order and the transforms alone, and tells which neighbours
-   still agree.  After 400 rounds the suffixes that still agree start a repeated
-   string; suffixes of different shards are never sorted together.
+   still agree.  Suffixes of different shards are never sorted together.  A symbol
+   is a string of 40 bytes and each passage is read at all 40 alignments, so the
+   suffixes that agree after ten rounds start a repeated string of 400 bytes.
 3. An anchor with more passages than one task should merge is settled by counting
    the hashes of its windows instead, which spreads over any number of tasks.
 """
@@ -30,7 +31,8 @@ from fleetspark.sources.tables import read_table
 
 LENGTH = 400
 GRAM = 100
-SHARD_BYTES = 1 << 17
+SYMBOL = 40
+SHARD_SYMBOLS = 1 << 17
 #: Anchors with more different passages than this are settled by window hashes.
 MERGED_PASSAGES = 500
 BUCKET_PASSAGES = 1000
@@ -123,9 +125,9 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     starts = np.concatenate([[0], ends[:-1] + 1])
     size, start = ends - starts + 1, np.repeat(starts, ends - starts + 1)
     within, size = np.arange(len(text)) - start, np.repeat(size, size)
-    rank, step = text.astype(np.int64), 1
+    rank, step, most = text.astype(np.int64), 1, max(len(text), int(text.max())) + 1
     while True:
-        pair = rank * (max(len(text), 256) + 1) + rank[start + (within + step) % size]
+        pair = rank * most + rank[start + (within + step) % size]
         order = np.argsort(pair, kind="stable")
         new = np.concatenate([[0], np.cumsum(pair[order][1:] != pair[order][:-1])])
         rank = np.empty(len(text), np.int64)
@@ -138,7 +140,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave Burrows-Wheeler transforms: the source of each merged suffix, and its group.
 
-    Suffixes of one group agree in their first ``rounds`` bytes.
+    Suffixes of one group agree in their first ``rounds`` symbols.
     """
     source = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
     symbols, group = np.concatenate(transforms), np.zeros(len(source), np.int32)
@@ -152,36 +154,45 @@ def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndar
     return source, group
 
 
+def _alignments(n: int) -> np.ndarray:
+    """Positions 0 to n - 1 as one string for each alignment, every SYMBOL-th position in turn, each closed by -1."""
+    rows = np.arange(SYMBOL * (-(-n // SYMBOL) + 1)).reshape(-1, SYMBOL).T
+    return np.where(rows < n, rows, -1)[rows < n + SYMBOL]
+
+
 def repeated_windows(passages: list[bytes]) -> list[np.ndarray]:
     """For each passage, which of its 400-byte windows also start elsewhere in the passages."""
+    grams = GramHashes()
+    hashes = [grams(np.frombuffer(p, np.uint8), SYMBOL) for p in passages]
+    starts = np.cumsum([0, *map(len, hashes)])
+    symbols = np.unique(np.concatenate(hashes), return_inverse=True)[1] + 1
+    symbols = np.append(symbols, 0).astype(np.uint16 if symbols.max() < 1 << 16 else np.int32)
     shards, held = [[]], 0
-    for i, p in enumerate(passages):
-        if held > SHARD_BYTES:
+    for i, h in enumerate(hashes):
+        if held > SHARD_SYMBOLS:
             shards.append([])
             held = 0
-        shards[-1].append(i)
-        held += len(p) + 1
-    transforms, places, offset = [], [], 0
+        at = _alignments(len(h))
+        shards[-1].append(np.where(at < 0, -1, at + starts[i]))
+        held += len(at)
+    transforms, places = [], []
     for shard in shards:
-        # Bytes move up by one (the byte 255 never occurs in UTF-8), which frees zero for the ends.
-        text = np.frombuffer(b"\xff".join(passages[i] for i in shard) + b"\xff", np.uint8) + np.uint8(1)
-        ends = np.cumsum([len(passages[i]) + 1 for i in shard]) - 1
+        place = np.concatenate(shard)
+        text, ends = symbols[place], np.flatnonzero(place < 0)
         order = suffix_order(text, ends)
         previous = np.arange(len(text)) - 1
         previous[np.concatenate([[0], ends[:-1] + 1])] = ends
         transforms.append(text[previous[order]])
-        places.append(order + offset)
-        offset += len(text)
-    source, group = merge_transforms(transforms, LENGTH)
-    place = np.empty(offset, np.int64)
+        places.append(place[order])
+    source, group = merge_transforms(transforms, LENGTH // SYMBOL)
+    place = np.empty(len(source), np.int64)
     place[np.argsort(source, kind="stable")] = np.concatenate(places)
-    valid = np.zeros(offset, bool)
-    starts = np.cumsum([0, *[len(p) + 1 for p in passages]])[:-1]
+    window = np.zeros(starts[-1] + 1, bool)
     for s, p in zip(starts, passages):
-        valid[s:s + len(p) - LENGTH + 1] = True
-    keep = valid[place]
+        window[s:s + len(p) - LENGTH + 1] = True
+    keep = window[place]
     place, group = place[keep], group[keep]
-    repeated = np.zeros(offset, bool)
+    repeated = np.zeros(starts[-1], bool)
     repeated[place] = np.bincount(group)[group] > 1
     return [repeated[s:s + len(p) - LENGTH + 1] for s, p in zip(starts, passages)]
 
@@ -220,12 +231,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _passages, "doc long, key long, start long, size int, anchor long, passage binary, digest binary"), "passages")
     counted = written(found.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.max("size").alias("size")),
                       "passage-counts")
-    kinds = written(counted.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor-kinds")
+    kinds = written(counted.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("copies").alias("most")),
+                    "anchor-kinds")
     copied = counted.filter("copies > 1").select("digest", F.array(F.struct(
         F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to"))).alias("windows"))
     different = found.dropDuplicates(["anchor", "digest"]).select("anchor", "digest", "passage", "size").join(kinds, "anchor")
-    # One passage alone can still repeat within itself.
-    different = written(different.filter("kinds > 1 or size > 1"), "different-passages")
+    # The only passage of an anchor is settled if it has copies; else it can still repeat within itself.
+    different = written(different.filter("kinds > 1 or most = 1"), "different-passages")
     buckets = max(1, different.count() // BUCKET_PASSAGES)
     merged = (different.filter(F.col("kinds") <= MERGED_PASSAGES)
               .select("digest", "passage", F.pmod("anchor", F.lit(buckets)).alias("bucket"))

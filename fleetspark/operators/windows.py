@@ -22,16 +22,6 @@ from fleetspark import spec
 from fleetspark.operators import segments as sg
 
 
-def _unit():
-    """All rows of one unit."""
-    return Window.partitionBy(spec.UNIT)
-
-
-def _ordered():
-    """The unit's rows in cycle order."""
-    return _unit().orderBy(spec.CYCLE)
-
-
 def _keys() -> list[Column]:
     return [F.col(spec.UNIT), F.col(spec.CYCLE)]
 
@@ -240,7 +230,9 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
     blocks of ``block`` rows.  Inside a block, a running sum of ``b^-(offset) x``
     rescaled by ``b^offset`` gives the block's own part; the previous block's
     closing sums, joined from a one-row-per-block table, add the rest.  Blocks
-    further back weigh less than ``b^block``, below double precision.
+    further back weigh less than ``b^block``, below double precision, unless all
+    values since are null: then the last average known is carried on, since
+    ageing scales both sums alike.
     """
     for s in spans:
         b = 1.0 - 2.0 / (s + 1.0)
@@ -263,8 +255,11 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
             sums.append(F.sum(F.when(present, w).otherwise(F.lit(0.0))).over(in_block).alias(f"_d_{c}_{s}"))
             names += [f"_n_{c}_{s}", f"_d_{c}_{s}"]
     local = pos.select(*_keys(), "_blk", "_off", *sums)
+    so_far = Window.partitionBy(spec.UNIT).orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
+    known = [F.last(F.when(F.col(f"_d_{c}_{s}") > 0, F.col(f"_n_{c}_{s}") / F.col(f"_d_{c}_{s}")), ignorenulls=True)
+             .over(so_far).alias(f"_known_{c}_{s}") for c in columns for s in spans]
     closing = local.filter(F.col("_off") == F.lit(float(block - 1))).select(
-        spec.UNIT, (F.col("_blk") + 1).alias("_blk"), *[F.col(n).alias(f"_prev{n}") for n in names])
+        spec.UNIT, (F.col("_blk") + 1).alias("_blk"), *[F.col(n).alias(f"_prev{n}") for n in names], *known)
     full = local.join(closing, [spec.UNIT, "_blk"], "left")
     full = full.withColumns({f"_h{s}": F.pow(F.lit(b), F.col("_off")) for s, b in rates.items()})
     full = full.withColumns({f"_b{s}": F.pow(F.lit(b), F.col("_off") + F.lit(float(block))) for s, b in rates.items()})
@@ -274,5 +269,5 @@ def exponential_moving_averages(df: DataFrame, columns: Sequence[str],
             here, back = F.col(f"_h{s}"), F.col(f"_b{s}")
             num = here * F.col(f"_n_{c}_{s}") + back * F.coalesce(F.col(f"_prev_n_{c}_{s}"), F.lit(0.0))
             den = here * F.col(f"_d_{c}_{s}") + back * F.coalesce(F.col(f"_prev_d_{c}_{s}"), F.lit(0.0))
-            out.append(F.when(den > 0, num / den).alias(f"{c}_ema_{s}"))
+            out.append(F.when(den > 0, num / den).otherwise(F.col(f"_known_{c}_{s}")).alias(f"{c}_ema_{s}"))
     return full.select(*_keys(), *out)

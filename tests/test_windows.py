@@ -62,6 +62,15 @@ def test_ema_long_unit_matches_direct_sum(spark):
     assert all(abs(g - w) < 1e-9 * max(1, abs(w)) for g, w in zip(got, want))
 
 
+def test_ema_carries_over_a_long_run_of_nulls(spark):
+    rows = [(7, i + 1, {0: 4.0, 1: 6.0, 1700: 9.0}.get(i)) for i in range(1702)]
+    df = spark.createDataFrame(rows, "engine_id long, cycle long, x double")
+    got = _col(win.exponential_moving_averages(df, ["x"], [5]), "x_ema_5")
+    assert got[0] == 4.0
+    assert approx(got[1:1700], 9) == [5.2] * 1699
+    assert approx(got[1700:], 9) == [9.0, 9.0]
+
+
 def test_gaps_and_nulls(spark):
     df = spark.createDataFrame([(1, 1, 1.0), (1, 2, None), (1, 7, 5.0), (1, 9, float("nan"))],
                                "engine_id long, cycle long, x double")

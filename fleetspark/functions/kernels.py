@@ -194,6 +194,25 @@ def fourier_batch(x, weights, phases):
     return rows_series(random_fourier(mat, weights, phases))
 
 
+def insensitive_sums(batches, weights, phases, coef, epsilon, floor=0.01):
+    """Per task: the normal equations of a quadratic bound on the epsilon-insensitive loss at ``coef``.
+
+    Each side of the loss is a hinge max(0, v), which (v + |v0|)^2 / (4 |v0|)
+    bounds from above and touches at v0, the current value.
+    """
+    total = np.zeros((len(coef), len(coef) + 1))
+    for pdf in batches:
+        x = np.stack(pdf["x"].to_numpy()).astype("float64") if len(pdf) else np.zeros((0, weights.shape[0]))
+        z = np.column_stack([random_fourier(x, weights, phases), np.ones(len(x))])
+        y = pdf["label"].to_numpy(dtype="float64")
+        error = y - z @ coef
+        above, below = np.maximum(np.abs(error - epsilon), floor), np.maximum(np.abs(error + epsilon), floor)
+        wa, wb = 0.25 / above, 0.25 / below
+        pull = wa * (y - epsilon + above) + wb * (y + epsilon - below)
+        total += z.T @ np.column_stack([z * (wa + wb)[:, None], pull])
+    yield pd.DataFrame({"i": np.arange(len(coef)), "sums": list(total)})
+
+
 def one_class_scores(batches, feature_cols, ranges, weights, phases, w, key_cols):
     """Keys plus ``w . z(x)`` for the random Fourier features z of the scaled, zero-filled readings."""
     lo = np.array([r[0] if r[0] is not None else 0.0 for r in ranges], dtype="float64")

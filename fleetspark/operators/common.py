@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.session import scratch_path
+
 
 def fitted_row(stats: DataFrame) -> dict:
     """Collect a global (ungrouped) aggregate: one row of a fixed, small width.
@@ -29,14 +31,15 @@ def with_position(df: DataFrame, order: list, name: str = "position", start: int
                   dtype: str = "long") -> DataFrame:
     """Number rows 1..n in a total order without moving them into one task.
 
-    The sort is range-partitioned; ``zipWithIndex`` counts each sorted
-    partition and offsets the next, so numbering stays distributed however
-    many rows there are.
+    Rows are written in sorted ranges; each range numbers its own rows and adds
+    the count of all ranges before it.  Only one count per range meets in a task.
     """
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    ordered = df.orderBy(*order)
-    schema = StructType(ordered.schema.fields + [StructField(name, LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1] + start,))
-    out = ordered.sparkSession.createDataFrame(indexed, schema)
-    return out.withColumn(name, F.col(name).cast(dtype))
+    path = scratch_path(df.sparkSession, "ranges")
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged.write.parquet(path)
+    rows = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before") + F.lit(start - 1)
+    return rows.join(offsets, "_range").withColumn(name, place.cast(dtype)).drop("_range", "_before")

@@ -16,10 +16,12 @@ import json
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -119,63 +121,62 @@ def predict_clipped(model: PipelineModel, rows: DataFrame, cap: float = spec.MAX
 
 
 class FourierKernelRegression:
-    """Gaussian-kernel regression through random Fourier features (Rahimi and Recht, 2007).
+    """Epsilon-insensitive Gaussian-kernel regression on random Fourier features (Rahimi and Recht, 2007).
 
-    Features are min-max scaled on the training rows; ``n_components`` random
-    cosines approximate the RBF kernel exp(-gamma |x - y|^2), and a regularised
-    linear regression (robust Huber loss, close to the epsilon-insensitive loss)
-    is fitted on them with MLlib.
+    Features are min-max scaled on the training rows and ``n_components`` random
+    cosines approximate the kernel exp(-gamma |x - y|^2).  On them it minimises
+    |w|^2 / 2 + c * sum(max(0, |y - f(x)| - epsilon)): every pass solves a
+    quadratic bound of the loss, whose sums the tasks add up.
     """
 
     def __init__(self, features=spec.SIGNAL_SENSORS, gamma: float | None = None, n_components: int = 300,
-                 reg: float = 1e-4, seed: int = spec.SEED):
+                 c: float = 1.0, epsilon: float = 0.1, passes: int = 15, seed: int = spec.SEED):
         self.features = list(features)
         self.gamma = gamma if gamma is not None else 1.0 / len(self.features)
         self.n_components = n_components
-        self.reg = reg
+        self.c, self.epsilon, self.passes = c, epsilon, passes
         self.seed = seed
         self.ranges: MinMaxRanges | None = None
-        self.weights = None
-        self.phases = None
-        self.linear = None
-
-    def _projection(self):
-        rng = np.random.default_rng(self.seed)
-        k = len(self.features)
-        self.weights = rng.normal(0.0, np.sqrt(2.0 * self.gamma), size=(k, self.n_components))
-        self.phases = rng.uniform(0.0, 2.0 * np.pi, size=self.n_components)
-
-    def embed(self, df: DataFrame) -> DataFrame:
-        """Adds ``features``: the random Fourier vector of the scaled readings."""
-        w, b = self.weights, self.phases
-        shared = df.sparkSession.sparkContext.broadcast((w, b))
-
-        @pandas_udf("array<double>")
-        def fourier(x):
-            wv, bv = shared.value
-            return kernels.fourier_batch(x, wv, bv)
-
-        scaled = self.ranges.transform(df, fill=0.0)
-        vec = F.array(*[F.col(c).cast("double") for c in self.features])
-        return scaled.withColumn("features", array_to_vector(fourier(vec)))
+        rng = np.random.default_rng(seed)
+        self.weights = rng.normal(0.0, np.sqrt(2.0 * self.gamma), size=(len(self.features), n_components))
+        self.phases = rng.uniform(0.0, 2.0 * np.pi, size=n_components)
+        self.coef = np.zeros(n_components + 1)  # the last one is the intercept
+
+    def _scaled(self, df: DataFrame):
+        return self.ranges.transform(df, fill=0.0).withColumn("x", F.array(*[F.col(c).cast("double") for c in self.features]))
 
     def fit(self, train: DataFrame) -> "FourierKernelRegression":
         self.ranges = MinMaxRanges.fit(train, self.features)
-        self._projection()
-        lr = LinearRegression(featuresCol="features", labelCol="label", loss="huber", regParam=self.reg,
-                              elasticNetParam=0.0, maxIter=100)
-        self.linear = lr.fit(self.embed(train))
+        data = self._scaled(train).select("x", F.col("label").cast("double").alias("label")).persist()
+        shrink = np.append(np.ones(self.n_components), 0.0)
+        for _ in range(self.passes):
+            weights, phases, coef, epsilon = self.weights, self.phases, self.coef, self.epsilon
+            parts = data.mapInPandas(lambda it: kernels.insensitive_sums(it, weights, phases, coef, epsilon),
+                                     "i int, sums array<double>")
+            sums = parts.groupBy("i").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).orderBy("i").collect()
+            total = 2.0 * self.c * np.array([r["sums"].toArray() for r in sums])
+            self.coef = np.linalg.lstsq(total[:, :-1] + np.diag(shrink), total[:, -1], rcond=None)[0]
+        data.unpersist()
         return self
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Adds ``prediction``, not clipped."""
+        weights, phases, coef = self.weights, self.phases, self.coef
+
+        @pandas_udf("double")
+        def predicted(x):
+            return pd.Series(kernels.random_fourier(np.stack(x.to_numpy()), weights, phases) @ coef[:-1] + coef[-1])
+
+        return self._scaled(rows).withColumn("prediction", predicted("x")).drop("x")
+
     def predict(self, rows: DataFrame, cap: float = spec.MAX_RUL) -> DataFrame:
-        pred = self.linear.transform(self.embed(rows))
-        return pred.select(spec.UNIT, clip(F.col("prediction"), 0, cap).alias("predicted_rul"))
+        return self.transform(rows).select(spec.UNIT, clip(F.col("prediction"), 0, cap).alias("predicted_rul"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.linear.write().overwrite().save(f"{path}/linear")
         self.ranges.save(spark, f"{path}/ranges")
-        ModelSettings(self.features, extra={"gamma": self.gamma, "n_components": self.n_components,
-                                            "seed": self.seed, "weights": self.weights.tolist(),
+        ModelSettings(self.features, extra={"gamma": self.gamma, "n_components": self.n_components, "c": self.c,
+                                            "epsilon": self.epsilon, "seed": self.seed, "coef": self.coef.tolist(),
+                                            "weights": self.weights.tolist(),
                                             "phases": self.phases.tolist()}).save(spark, f"{path}/settings")
 
 
@@ -215,10 +216,10 @@ class WindowForecaster:
         vec = VectorAssembler(inputCols=sequences.summary_columns(feats), outputCol="features")
         return vec.transform(summ)
 
-    def sample_windows(self, readings: DataFrame, pad_short: bool = True) -> DataFrame:
+    def sample_windows(self, readings: DataFrame, pad_short: bool = True, carry=()) -> DataFrame:
         """One row per window: every reading from the L-th on, and the padded last reading of a short unit."""
         length = self.settings.window_length
-        summ = self.summaries(readings)
+        summ = self.summaries(readings, carry)
         keep = F.col("_rn") >= F.lit(length)
         if pad_short:
             keep = keep | ((F.col("_n") < F.lit(length)) & (F.col("_rn") == F.col("_n")))

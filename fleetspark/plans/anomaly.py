@@ -11,6 +11,8 @@ from fleetspark import spec
 from fleetspark.functions import rules
 from fleetspark.operators import health as health_ops
 from fleetspark.operators.isolation_forest import IsolationForest, IsolationForestModel
+from fleetspark.operators.stats import HEALTH_STATES, health_state, states_frame
+from fleetspark.operators.windows import with_rul
 from fleetspark.session import scratch_path
 from fleetspark.sources.sinks import write_table
 from fleetspark.sources.tables import readings
@@ -147,3 +149,24 @@ def detector_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out.withColumn("flagged_share", F.col("flagged_rows") / F.lit(float(max(n, 1))))
+
+
+def anomalies_before_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the detector flags training readings in each health state: does it warn of failure?"""
+    labelled = with_rul(readings(spark, tables_dir, "train_cycles", columns=[]))
+    return anomalies_by_state(fit_anomaly_detector(spark, tables_dir), labelled)
+
+
+def anomalies_by_state(scored: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Readings, units, flags and mean score per health state; states without readings have a row too."""
+    state = labelled.select(*spec.KEYS, health_state(F.col("rul")).alias("state"))
+    per_unit = scored.join(state, list(spec.KEYS)).groupBy("state", spec.UNIT).agg(
+        F.count("*").alias("n"), F.sum("is_anomaly").alias("flags"), F.sum("anomaly_score_norm").alias("score"))
+    found = per_unit.groupBy("state").agg(
+        F.sum("n").alias("readings"), F.count("*").alias("units"), F.sum("flags").alias("anomaly_count"),
+        F.count_if(F.col("flags") > 0).alias("flagged_units"), F.sum("score").alias("score"))
+    counts = ["readings", "units", "anomaly_count", "flagged_units"]
+    return states_frame(scored.sparkSession, [s[0] for s in HEALTH_STATES], "state").join(found, "state", "left").select(
+        "state", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        (F.col("anomaly_count") / F.col("readings")).alias("anomaly_rate"),
+        (F.col("score") / F.col("readings")).alias("mean_score"))

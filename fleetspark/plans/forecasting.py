@@ -15,12 +15,16 @@ from fleetspark.operators import models as mdl
 from fleetspark.operators import sequences
 from fleetspark.operators.common import with_position
 from fleetspark.operators.models import ModelSettings
+from fleetspark.operators.scaling import MinMaxRanges
 from fleetspark.session import scratch_path
 from fleetspark.sources.sinks import write_table
 from fleetspark.sources.tables import readings, truth
 
 log = logging.getLogger(__name__)
 
+#: Sensors shown beside the forecasts of a trend table.
+TREND_SENSORS = ("sensor_2", "sensor_3", "sensor_4", "sensor_7", "sensor_8")
+
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.training_rows(readings(spark, tables_dir, "train_cycles", columns=spec.SIGNAL_SENSORS))
@@ -130,7 +134,6 @@ def train_window_forecaster(spark: SparkSession, tables_dir: str, seed: int = sp
     return mdl.fit_window_forecaster(train, split, seed=seed) + (split,)
 
 
-
 def fit_rul_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out accuracy of the window forecaster on whole validation units.
 
@@ -212,6 +215,31 @@ def rul_trajectory(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/trajectory")
 
 
+def training_rul_trends(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A forecast at every window of every training unit, with risk columns and the reading behind it.
+
+    Settings stay as they are, five sensors are scaled to their range in the
+    training histories, and missing cells are 0.  The table and the trend
+    statistics per unit are written under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "rul-trends")
+    fc, _, data, _ = train_window_forecaster(spark, tables_dir)
+    train = readings(spark, tables_dir, "train_cycles", columns=spec.SETTINGS + spec.SIGNAL_SENSORS)
+    ranges = MinMaxRanges.fit(train, TREND_SENSORS)
+    shown = train.withColumns({f"_shown_{c}": F.coalesce(ranges.column(c), F.lit(0.0)) for c in TREND_SENSORS}
+                              | {f"_shown_{c}": F.coalesce(c, F.lit(0.0)) for c in spec.SETTINGS})
+    values = [f"_shown_{c}" for c in spec.SETTINGS + TREND_SENSORS]
+    pred = fc.predict(fc.sample_windows(shown, carry=values)).withColumn(
+        "actual_rul", F.least(F.col("_last") - F.col(spec.CYCLE), F.lit(spec.MAX_RUL)).cast("double"))
+    trends = mnt.forecast_columns(pred).select(
+        *spec.KEYS, "predicted_rul", "actual_rul", "confidence", "risk_category", "maintenance_urgency", "error",
+        "abs_error", *[F.col(v).alias(v.removeprefix("_shown_")) for v in values])
+    trends = spark.read.parquet(write_table(trends, f"{out_dir}/trends"))
+    write_table(metrics.rul_trend_stats(trends), f"{out_dir}/unit_trends")
+    data.unpersist()
+    return trends
+
+
 def run_forecast(spark: SparkSession, tables_dir: str, model_path: str, out_dir: str | None = None,
                  trajectory: bool = True) -> dict[str, str]:
     """Load a saved forecaster, write forecasts, their metrics and optionally the per-cycle trajectory."""

@@ -13,7 +13,9 @@ from fleetspark.functions.numeric import clip, finite
 from fleetspark.operators import flags, stats
 from fleetspark.operators import windows as win
 from fleetspark.operators.scaling import MinMaxRanges
-from fleetspark.sources.tables import read_table, readings, truth
+from fleetspark.session import scratch_path
+from fleetspark.sources.sinks import write_table
+from fleetspark.sources.tables import read_csv_table, read_table, readings, truth
 
 SPLITS = (("train", "train_cycles"), ("test", "test_cycles"))
 
@@ -179,3 +181,10 @@ def minmax_scale_sensors(spark: SparkSession, tables_dir: str, out_dir: str | No
     ranges.save(spark, f"{out_dir or scratch_path(spark, 'ranges')}/ranges")
     test = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS)
     return ranges.transform(test).select(spec.UNIT, spec.CYCLE, *spec.SIGNAL_SENSORS)
+
+
+def csv_table_exchange(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the training histories as CSV with a header, and read keys, settings and signal sensors back."""
+    path = write_table(read_table(spark, tables_dir, "train_cycles"), path or scratch_path(spark, "train-csv"), "csv")
+    return read_csv_table(spark, path, {**dict.fromkeys(spec.KEYS, "long"),
+                                        **dict.fromkeys(spec.SETTINGS + spec.SIGNAL_SENSORS, "double")})

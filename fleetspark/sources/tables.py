@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +78,23 @@ def without_block(df: DataFrame) -> DataFrame:
 def truth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True remaining life of test units: (engine_id, rul)."""
     return read_table(spark, tables_dir, "test_truth").select(spec.UNIT, "rul")
+
+
+def read_csv_table(spark: SparkSession, path: str, columns: dict[str, str], strict: bool = True) -> DataFrame:
+    """Chosen columns (name to type) of comma-separated files with a header, wherever they stand in the file.
+
+    Strict reading fails when the files are missing, hold no rows or lack a
+    column.  Lenient reading leaves out columns the files lack, and gives a
+    table without rows when there is nothing to read.  NaN is read as null.
+    """
+    try:
+        raw = spark.read.option("header", True).csv(path)
+    except AnalysisException as e:
+        if strict or e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns.items()))
+    lacking = [c for c in columns if c not in raw.columns]
+    if strict and (lacking or raw.isEmpty()):
+        raise ValueError(f"{path} lacks columns {lacking}" if lacking else f"{path} holds no rows")
+    cells = {c: F.col(f"`{c}`").cast(t) for c, t in columns.items() if c not in lacking}
+    return raw.select(*[(F.when(~F.isnan(v), v) if columns[c] == "double" else v).alias(c) for c, v in cells.items()])

@@ -103,7 +103,37 @@ def test_forest_save_and_reload(spark, small_tables):
 def test_kernel_regression_beats_the_mean(spark, small_tables):
     train = mdl.training_rows(readings(spark, small_tables, "train_cycles", columns=S))
     model = mdl.FourierKernelRegression(n_components=100).fit(train)
-    pred = model.linear.transform(model.embed(train)).select("label", "prediction").toPandas()
+    pred = model.transform(train).select("label", "prediction").toPandas()
     rmse = float(np.sqrt(((pred["prediction"] - pred["label"]) ** 2).mean()))
     base = float(pred["label"].std(ddof=0))
     assert rmse < base
+
+
+def test_kernel_regression_minimises_the_insensitive_loss(spark):
+    rng = np.random.default_rng(3)
+    x = rng.uniform(0, 1, 400)
+    y = 20 * np.sin(3 * x) + np.where(np.arange(400) % 10 == 0, 50.0, 0.0)  # every tenth label is far off
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+                               "engine_id long, v double, label double")
+    model = mdl.FourierKernelRegression(["v"], n_components=20, passes=40).fit(df)
+    z = np.column_stack([np.sqrt(2 / 20) * np.cos(((x - x.min()) / np.ptp(x))[:, None] @ model.weights + model.phases), np.ones(400)])
+
+    def objective(coef):
+        return (coef[:-1] ** 2).sum() / 2 + np.maximum(np.abs(y - z @ coef) - 0.1, 0).sum()
+
+    best = objective(model.coef)
+    squares = np.linalg.lstsq(z, y, rcond=None)[0]
+    assert best < objective(squares)
+    for scale in (0.1, 1.0, 5.0):
+        for _ in range(50):
+            assert objective(model.coef + rng.normal(0, scale, 21)) > best * 0.999
+
+
+def test_positions_follow_the_order_over_many_ranges(spark):
+    from fleetspark.operators.common import with_position
+
+    df = spark.range(0, 5000, 1, 16).select(((F.col("id") * 37) % 5000).alias("k"), (F.col("id") % 3).alias("g"))
+    got = [tuple(r) for r in with_position(df, [F.desc("g"), F.col("k")], "n", start=5).orderBy("n").collect()]
+    want = sorted(((r.k, r.g) for r in df.collect()), key=lambda r: (-r[1], r[0]))
+    assert got == [(k, g, i + 5) for i, (k, g) in enumerate(want)]
+    assert with_position(df.limit(0), [F.col("k")]).count() == 0

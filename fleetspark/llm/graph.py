@@ -49,8 +49,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = written(links.filter("a <> b").select("a", "b"), "links")
     changed = not links.isEmpty()
     while changed:
-        targets = links.select("a", "b").mapInArrow(_merged, "a long, b long").groupBy("a").agg(
-            F.sort_array(F.collect_set("b")).alias("targets"))
+        # Written first: only a join of two plain shuffles can split the links to one very common target.
+        targets = written(links.select("a", "b").mapInArrow(_merged, "a long, b long").groupBy("a").agg(
+            F.sort_array(F.collect_set("b")).alias("targets")), "link-targets")
         smallest = F.col("targets")[0]
         met = targets.select(F.explode(F.expr("transform(targets, (t, i) -> if(i = 0, a, t))")).alias("node"), "a",
                              smallest.alias("b")).select(F.col("node").alias("a"), "b", (F.col("node") != F.col("a")).alias("open"))

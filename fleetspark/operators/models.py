@@ -130,7 +130,7 @@ class FourierKernelRegression:
     """
 
     def __init__(self, features=spec.SIGNAL_SENSORS, gamma: float | None = None, n_components: int = 300,
-                 c: float = 1.0, epsilon: float = 0.1, passes: int = 15, seed: int = spec.SEED):
+                 c: float = 1.0, epsilon: float = 0.1, passes: int = 30, seed: int = spec.SEED):
         self.features = list(features)
         self.gamma = gamma if gamma is not None else 1.0 / len(self.features)
         self.n_components = n_components

@@ -16,6 +16,7 @@ from fleetspark.operators import sequences
 from fleetspark.operators.common import with_position
 from fleetspark.operators.models import ModelSettings
 from fleetspark.operators.scaling import MinMaxRanges
+from fleetspark.operators.windows import with_rul
 from fleetspark.session import scratch_path
 from fleetspark.sources.sinks import write_table
 from fleetspark.sources.tables import readings, truth
@@ -59,10 +60,17 @@ def rul_gradient_boosting(spark: SparkSession, tables_dir: str, max_iter: int =
 
 
 def rul_kernel_regression(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gaussian-kernel regression through random Fourier features on every training reading."""
-    model = mdl.FourierKernelRegression().fit(_train(spark, tables_dir))
+    """Gaussian-kernel regression through random Fourier features on every training reading.
+
+    Ranges come from finite values and missing cells become 0 after scaling: a
+    raw 0 would squeeze all real readings into a sliver of the range.
+    """
+    train = readings(spark, tables_dir, "train_cycles", columns=spec.SIGNAL_SENSORS)
+    model = mdl.FourierKernelRegression().fit(with_rul(train, name="label"))
     model.save(spark, out_dir or scratch_path(spark, "rul-kernel"))
-    return model.predict(_test_last(spark, tables_dir))
+    last = readings(spark, tables_dir, "test_cycles", columns=spec.SIGNAL_SENSORS).groupBy(spec.UNIT).agg(
+        F.max_by(F.struct(*spec.SIGNAL_SENSORS), spec.CYCLE).alias("last"))
+    return model.predict(last.select(spec.UNIT, "last.*"))
 
 
 def sensor_importance(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:

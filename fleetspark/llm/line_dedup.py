@@ -1,6 +1,7 @@
 """Remove repeated passages of whole lines across a corpus.
 
-Every three consecutive lines form a window.  A window that occurs more than
+Every three consecutive lines form a window; a text of fewer lines is one window
+as a whole, equal only to texts of the same lines.  A window that occurs more than
 once anywhere keeps its first occurrence (smallest ``doc_id``, then position);
 the lines covered by any later occurrence are removed.  Only DataFrame
 functions are used: lines are hashed inside the scan, windows are aggregated on
@@ -22,13 +23,14 @@ def _line_windows(docs: DataFrame) -> DataFrame:
     """One row per window of three lines: document, 0-based position and two hashes of the lines.
 
     Lines are compared without surrounding blanks; windows of blank lines only are left out.
+    The missing lines of a text shorter than a window are null.
     """
     hashed = docs.select(
         F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"),
         F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(F.trim(x, F.lit(" \t\r")))).alias("_h"))
-    n = F.greatest(F.size("_h") - (WINDOW - 1), F.lit(0))
+    n = F.greatest(F.size("_h") - (WINDOW - 1), F.lit(1))
     columns = [F.slice("_h", k + 1, n).alias(f"l{k}") for k in range(WINDOW)]
-    rows = hashed.filter(F.size("_h") >= WINDOW).select(
+    rows = hashed.filter("_h is not null").select(
         "_doc", "_text", F.posexplode(F.arrays_zip(*columns)).alias("_pos", "_w"))
     lines = [F.col(f"_w.l{k}") for k in range(WINDOW)]
     blank = F.xxhash64(F.lit(""))
@@ -43,7 +45,8 @@ def repeated_line_runs(docs: DataFrame) -> DataFrame:
     """Runs of lines to remove, per document: ``_doc``, ``_text``, ``runs`` (array of from/to, to exclusive).
 
     ``_text`` is a hash of the text, so rows that share a ``doc_id`` but not
-    their text stay apart; identical rows are one document.
+    their text stay apart; identical rows are one document.  The run of a text
+    shorter than a window ends behind the text.
     """
     windows = _line_windows(docs)
     place = F.struct("_doc", "_text", "_pos")
@@ -73,7 +76,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through unless
     they carry one of the three added names, which are replaced.  Null texts
-    stay null with 0 lines; texts of fewer than three lines are never changed;
+    stay null with 0 lines; texts of fewer than three lines go or stay as a whole;
     a text whose lines all go becomes empty.  Identical rows get equal results.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed", "runs")]
@@ -82,7 +85,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = d.join(runs.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r._doc"))
                     & (F.col("d._key") == F.col("r._text")), "left")
     parts = joined.select(*[F.col(f"d.{c}") for c in columns], F.split("d.text", "\n", -1).alias("_lines"),
-                          F.col("r.runs").alias("runs"))
+                          F.col("r.runs").alias("_runs"))
+    inside = F.transform("_runs", lambda r: F.struct(r["from"].alias("from"), F.least(r["to"], F.size("_lines")).alias("to")))
+    parts = parts.withColumn("runs", inside)
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["to"] - r["from"])
     text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(_kept_text(F.col("_lines"), F.col("runs")))
     return parts.select(*[text.alias("text") if c == "text" else F.col(c) for c in columns],

@@ -104,6 +104,14 @@ def test_repeated_line_windows_go_except_the_first(docs, spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_short_texts_go_except_the_first(spark):
+    texts = ["one line", "one line", "two\nlines", " two\nlines ", "two", "one line\ntwo\nlines", "", "", "\n", "\n", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(line_dedup.remove_repeated_lines(docs).collect(), key=lambda r: r.doc_id)
+    assert [r.text for r in rows] == ["one line", "", "two\nlines", "", *texts[4:]]
+    assert [r.n_removed for r in rows] == [0, 1, 0, 2, *[0] * 7]
+
+
 def test_leaks_survive_substitutions(spark, docs, empty):
     words = "alpha beta gamma delta epsilon zeta eta theta iota kappa lamda mu nu xi omikron".split()
     changed = [*words[:4], "other", *words[5:9], "other", *words[10:]]

@@ -175,6 +175,19 @@ def test_base_score_and_normalised_probabilities(docs, pairs, empty):
     total, distinct = sum(counts.values()), len(counts)
     want = sorted(sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in t) for t in tokens)
     assert np.allclose(sorted(r.base_score for r in rows), want)
-    table = language_model.train_log_bilinear(np.array([1, 130, 5000]), np.array([3, 2, 9]))
-    assert np.allclose((10.0 ** table.reshape(-1, language_model.CLASSES)).sum(1), 1, atol=1e-3)
+    examples = np.array([[-1, -1, 2], [-1, 2, 3], [2, 3, 9]], np.int32)
+    model = language_model.train_log_bilinear(examples, np.arange(20, 0, -1))
+    for context in ((-1, -1), (2, 3), (9, 1)):
+        every = np.array([[*context, k] for k in range(20)], np.int32).T
+        assert np.isclose((10.0 ** model.log_probabilities(every)).sum(), 1, atol=1e-3)
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_less_frequent_words_are_told_apart(spark):
+    # Invented pairs: each of 300 equally frequent words is always followed by its own partner.
+    texts = [(i, f"left{i % 300} right{i % 300}") for i in range(9000)]
+    texts += [(9000 + i, f"left{i} right{(i + 7 * (i >= 150)) % 300}") for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = language_model.score_texts(docs, F.col("doc_id") < 9000).filter("doc_id >= 9000").collect()
+    true, false = ([r.score for r in rows if (r.doc_id < 9150) == k] for k in (True, False))
+    assert np.mean(true) > np.mean(false) + 1

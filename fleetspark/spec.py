@@ -23,7 +23,6 @@ SIGNAL_SENSORS = (
     "sensor_11", "sensor_12", "sensor_13", "sensor_14", "sensor_15",
     "sensor_17", "sensor_20", "sensor_21",
 )
-DROPPED_SENSORS = ("sensor_1", "sensor_5", "sensor_6", "sensor_10", "sensor_16", "sensor_18", "sensor_19")
 
 MAX_RUL = 125          # remaining-life labels are capped at this many cycles
 SEQUENCE_LENGTH = 30   # readings per model window

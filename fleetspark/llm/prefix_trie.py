@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.llm.arrow_text import flat_bytes
+from fleetspark.llm.joins import join_facts
 from fleetspark.llm.storage import written
 from fleetspark.sources.tables import read_table
 
@@ -35,9 +36,6 @@ from fleetspark.sources.tables import read_table
 BASES = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95], np.uint64)
 INVERSES = np.array([pow(int(b), -1, 1 << 64) for b in BASES], np.uint64)
 EMPTY = bytes(16)
-#: Keys with more than this share of all rows are joined by sending their one match to every task.
-HOT_KEYS = 1000
-_LEAST_HOT = 10_000
 
 _SCANNED = "part int, conv_id long, at long, mark binary, turn binary, n_chars long"
 _REBUILT = "conv_id long, depth long, node binary, parent binary, turn binary, n_chars long, ends boolean"
@@ -132,20 +130,6 @@ def stored_turns(turns: DataFrame) -> DataFrame:
     return scanned.mapInArrow(place_turns, _SCANNED.split(", ", 1)[1])
 
 
-def _joined(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """An inner join with ``facts``, one row per key, whose column ``uses`` tells how many of ``rows`` have the key.
-
-    The few keys that hold large shares of the rows would each fill one task;
-    their facts, at most ``HOT_KEYS``, go to all tasks instead.
-    """
-    most = max(_LEAST_HOT, (facts.agg(F.sum("uses")).first()[0] or 0) // HOT_KEYS)
-    hot = facts.filter(F.col("uses") > most).drop("uses")
-    if hot.isEmpty():
-        return rows.join(facts.drop("uses"), key)
-    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(facts.drop("uses"), key)
-    return rows.join(F.broadcast(hot), key).unionByName(others)
-
-
 def _composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprints of prefixes that end in an own turn: the head, then the own turns from ``skipped`` on."""
     for batch in batches:
@@ -187,7 +171,7 @@ def rebuilt_prefixes(turns: DataFrame, base: Column, head: Column, longest_head:
     heads = plan.select("conv_id", "total", "lent", F.explode("lent").alias("t")).select(
         "conv_id", (F.col("t.at") + 1).alias("depth"), F.col("t.mark").alias("node"), mark(F.col("lent"), F.col("t.at")).alias("parent"),
         "t.turn", "t.n_chars", (F.col("t.at") + 1 == F.col("total")).alias("ends"))
-    own = _joined(stored, plan.drop("lent"), "conv_id").filter("at >= skipped").mapInArrow(_composed, _REBUILT)
+    own = join_facts(stored, plan.drop("lent"), "conv_id").filter("at >= skipped").mapInArrow(_composed, _REBUILT)
     return none.unionByName(heads).unionByName(own)
 
 
@@ -238,7 +222,7 @@ def _subtree_sums(nodes: DataFrame) -> DataFrame:
             "node", "above", (F.col("n_leaves") + F.coalesce("leaves_below", F.lit(0))).alias("n_leaves"),
             (F.col("saved") + F.coalesce("saved_below", F.lit(0))).alias("saved"), "uses"), "subtree-sums")
         further = added.filter("uses is not null").select(F.col("node").alias("above"), F.col("above").alias("next"), "uses")
-        moved = _joined(added.filter("above is not null").drop("uses"), further, "above").select(
+        moved = join_facts(added.filter("above is not null").drop("uses"), further, "above").select(
             "node", F.col("next").alias("above"), "n_leaves", "saved")
         reach = written(moved.unionByName(added.filter("above is null").drop("uses")), "subtree-reach")
     return reach.drop("above")
@@ -272,7 +256,7 @@ def conversation_trie(turns: DataFrame, base: Column, head: Column, longest_head
         ((F.col("n_convs") - 1) * F.col("n_chars")).alias("saved"))
     parents = linked.filter("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"),
                                                      F.col("n_children").alias("uses"))
-    placed = _joined(linked.filter("parent is not null"), parents, "parent").unionByName(
+    placed = join_facts(linked.filter("parent is not null"), parents, "parent").unionByName(
         linked.filter("parent is null").withColumn("parent_conv_id", F.lit(None).cast("long")))
     return placed.join(_subtree_sums(shared), "node", "left").join(_end_digests(prefixes), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", F.coalesce("n_leaves", F.lit(1)).cast("long").alias("n_leaves"),

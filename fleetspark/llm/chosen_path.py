@@ -5,7 +5,8 @@
 2. Independent trees branch the documents.  A node picks one or two of the
    tokens, chosen by the node alone, and its documents part by their value of
    each.  Similar ones keep meeting, others soon don't.
-3. The documents of a small node are all compared on their full sets.  A large
+3. The documents of a small node are all compared: first roughly, on a few bits
+   of their tokens, then those with a partner on their full sets.  A large
    node is first compared in blocks that share a few documents, which ties dense
    groups together.  If few documents are left outside its largest group, they
    are compared with all others; else the node branches on.  Nodes whose
@@ -47,9 +48,12 @@ SHARED_DOCUMENTS = 8
 #: The most levels a large node goes down at once.
 STEPS = 8
 
-#: Set members are kept as the upper 48 bits of their hashes.
-_WIDTH = 6
-_SETS = "row long, doc_id long, n_shingles int, same binary, tokens binary, shingles binary, nodes array<long>"
+#: Bytes of the rough comparison, and how many must agree; one link in a hundred thousand at the threshold falls short.
+ROUGH_TOKENS, ROUGHLY_NEAR = 64, 40
+
+#: Full sets are compared on the upper 40 bits of their hashes.
+_WIDTH = 5
+_TOKENS = "row long, doc_id long, n_shingles int, same binary, kind long, tokens binary, rough binary, nodes array<long>"
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 
 
@@ -67,7 +71,6 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for k in range(SHINGLE_WORDS):
         inside = starts + k < words.bounds[owner + 1]
         hashes = mix(hashes * np.uint64(31) + np.where(inside, following[starts + k], np.uint64(0)) + np.uint64(k))
-    hashes >>= np.uint64(64 - 8 * _WIDTH)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
@@ -107,6 +110,43 @@ def branch(nodes: np.ndarray, tokens: np.ndarray, steps: np.ndarray) -> tuple[np
     return np.concatenate(done_nodes or [nodes]), np.concatenate(done_at or [at])
 
 
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in zip(bounds, bounds[1:])]
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest and members of every set, once in a slice of texts."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            hashes, bounds = shingle_sets(part.column("text"))
+            kept = (hashes >> np.uint64(64 - 8 * _WIDTH)).view(np.uint8).reshape(-1, 8)[:, :_WIDTH]
+            found = {same: i for i, same in enumerate(_digests(hashes, bounds))}
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found, pa.binary()), pa.array([kept[bounds[i]:bounds[i + 1]].tobytes() for i in found.values()], pa.binary())],
+                ["same", "shingles"])
+
+
+def _roughly_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each node, in a partition sorted by node, that have a roughly similar one there."""
+    node, rows, rough = None, [], []
+
+    def near():
+        tokens = np.frombuffer(b"".join(rough), np.uint8).reshape(-1, ROUGH_TOKENS)
+        found = [row for row, own in zip(rows, tokens) if np.count_nonzero((tokens == own).sum(1) >= ROUGHLY_NEAR) > 1]
+        return pa.RecordBatch.from_arrays([pa.array([node] * len(found), pa.int64()), pa.array(found, pa.int64())], ["node", "row"])
+
+    for batch in batches:
+        for key, row, own in zip(*(batch.column(c).to_pylist() for c in ("node", "row", "rough"))):
+            if key != node:
+                if rows:
+                    yield near()
+                node, rows, rough = key, [], []
+            rows.append(row)
+            rough.append(own)
+    if rows:
+        yield near()
+
+
 def _prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sets, tokens and the first node in every tree of each document."""
     from pyspark import TaskContext
@@ -124,15 +164,15 @@ def _prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes = (nodes >> np.uint64(8) << np.uint64(4)) + (at % TREES).astype(np.uint64)
             owner = filled[at // TREES]
             order = np.argsort(owner, kind="stable")
-            kept = hashes.view(np.uint8).reshape(-1, 8)[:, :_WIDTH]
-            members = [kept[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+            same = _digests(hashes, bounds)
             yield pa.RecordBatch.from_arrays([
                 pa.array(row + np.arange(part.num_rows)), part.column("doc_id"), pa.array(sizes.astype(np.int32)),
-                pa.array([hashlib.blake2b(m, digest_size=16).digest() for m in members], pa.binary()),
-                pa.array([t.tobytes() for t in tokens], pa.binary()), pa.array(members, pa.binary()),
+                pa.array(same, pa.binary()), pa.array(np.frombuffer(b"".join(same), np.int64)[::2]),
+                pa.array([t.tobytes() for t in tokens], pa.binary()),
+                pa.array([t.tobytes() for t in tokens[:, :ROUGH_TOKENS].astype(np.uint8)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(part.num_rows + 1)).astype(np.int32)),
                                          pa.array(nodes[order].astype(np.int64)))],
-                ["row", "doc_id", "n_shingles", "same", "tokens", "shingles", "nodes"])
+                ["row", "doc_id", "n_shingles", "same", "kind", "tokens", "rough", "nodes"])
             row += part.num_rows
 
 
@@ -244,6 +284,20 @@ def _connected(members: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFra
         members = written(lower.unionByName(still.filter("few").select("node", "member.row")), "next-nodes")
 
 
+def _shared_nodes(sets: DataFrame) -> DataFrame:
+    """``node`` and ``row`` of the different sets that have a roughly similar one in a first node, or are in a large one."""
+    first = sets.select("row", "kind", F.explode("nodes").alias("node"))
+    shared = first.groupBy("node").agg(F.min("kind").alias("low"), F.max("kind").alias("high"), F.count("*").alias("uses"))
+    # Equal sets share all their nodes, so the first row of each stands for them everywhere.
+    members = written(join_facts(first, shared.filter("low <> high").select("node", "uses"), "node")
+                      .groupBy("node", "kind").agg(F.min("row").alias("row")).select("node", "row"), "shared-nodes")
+    sizes = members.groupBy("node").agg(F.count("*").alias("uses"), (F.count("*") > NODE_DOCUMENTS).alias("large"))
+    sized = written(join_facts(members, sizes, "node"), "sized-nodes")
+    near = sized.filter("not large").join(sets.select("row", "rough"), "row").repartition("node").sortWithinPartitions(
+        "node").mapInArrow(_roughly_near, "node long, row long")
+    return written(near.unionByName(sized.filter("large").select("node", "row")), "near-nodes")
+
+
 def similar_document_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -254,14 +308,13 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
     ``doc_id`` takes part in its component and is kept only if no row of it has
     an id.  Columns other than ``doc_id`` (an integer) and ``text`` are ignored.
     """
-    sets = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_prepared, _SETS), "token-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sets = written(texts.mapInArrow(_prepared, _TOKENS), "minwise-tokens")
     filled = sets.filter("n_shingles > 0")
-    first = filled.select("row", "same", F.explode("nodes").alias("node"))
-    shared = first.groupBy("node").agg(F.min("same").alias("low"), F.max("same").alias("high"), F.count("*").alias("uses"))
-    # Equal sets share all their nodes, so the first row of each stands for them everywhere.
-    members = written(join_facts(first, shared.filter("low <> high").select("node", "uses"), "node")
-                      .groupBy("node", "same").agg(F.min("row").alias("row")).select("node", "row"), "shared-nodes")
-    able = written(sets.select("row", "n_shingles", "tokens", "shingles").join(members.select("row").distinct(), "row"), "candidate-sets")
+    members = _shared_nodes(filled)
+    wanted = sets.select("row", "n_shingles", "tokens", "same").join(members.select("row").distinct(), "row")
+    full = texts.select("text").mapInArrow(_full_sets, "same binary, shingles binary").dropDuplicates(["same"])
+    able = written(full.join(wanted, "same").drop("same"), "candidate-sets")
     tree = F.pmod("node", F.lit(16))
     parts = docs.sparkSession.createDataFrame([], "row long, part long")
     parts = _connected(members.filter(tree < FIRST_TREES), able, parts)

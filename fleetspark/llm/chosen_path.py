@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.llm.arrow_text import Words, flat_bytes, mix, ragged_take, slices
@@ -48,8 +48,8 @@ SHARED_DOCUMENTS = 8
 #: The most levels a large node goes down at once.
 STEPS = 8
 
-#: Bytes of the rough comparison, and how many must agree; one link in a hundred thousand at the threshold falls short.
-ROUGH_TOKENS, ROUGHLY_NEAR = 64, 40
+#: Bytes of the rough comparison, and how many must agree; about one link in ten thousand at the threshold falls short.
+ROUGH_TOKENS, ROUGHLY_NEAR = 64, 42
 
 #: Full sets are compared on the upper 40 bits of their hashes.
 _WIDTH = 5
@@ -127,13 +127,21 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _roughly_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each node, in a partition sorted by node, that have a roughly similar one there."""
+    """The groups of roughly similar members of each node, in a partition sorted by node and row."""
     node, rows, rough = None, [], []
 
     def near():
-        tokens = np.frombuffer(b"".join(rough), np.uint8).reshape(-1, ROUGH_TOKENS)
-        found = [row for row, own in zip(rows, tokens) if np.count_nonzero((tokens == own).sum(1) >= ROUGHLY_NEAR) > 1]
-        return pa.RecordBatch.from_arrays([pa.array([node] * len(found), pa.int64()), pa.array(found, pa.int64())], ["node", "row"])
+        tokens, group = np.frombuffer(b"".join(rough), np.uint8).reshape(-1, ROUGH_TOKENS), np.arange(len(rows))
+        for i in range(len(rows) - 1):
+            if (group == group[0]).all():
+                break
+            alike = np.flatnonzero((tokens[i:] == tokens[i]).sum(1) >= ROUGHLY_NEAR) + i
+            if len(alike) > 1:
+                joined = np.unique(group[alike])
+                group[np.isin(group, joined)] = joined[0]
+        together = [[rows[i] for i in np.flatnonzero(group == g)] for g in np.flatnonzero(np.bincount(group) > 1)]
+        return pa.RecordBatch.from_arrays([pa.array([node] * len(together), pa.int64()), pa.array(together, pa.list_(pa.int64()))],
+                                          ["node", "rows"])
 
     for batch in batches:
         for key, row, own in zip(*(batch.column(c).to_pylist() for c in ("node", "row", "rough"))):
@@ -250,10 +258,8 @@ def _unconnected(members: DataFrame, parts: DataFrame, sets: DataFrame) -> DataF
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the full sets of each small node, and of each block of a large one."""
-    small = members.filter("blocks = 1").groupBy("node").agg(F.array_sort(F.collect_list("member")).alias("members"))
-    # Trees often bring the same documents together; those are compared once.
-    small = small.groupBy("members").agg(F.min("node").alias("node")).select(
-        F.struct("node", F.lit(0).cast("long").alias("block")).alias("group"), F.explode("members").alias("member"))
+    small = members.filter("blocks = 1").select(
+        F.struct("node", F.lit(0).cast("long").alias("block")).alias("group"), "member")
     # The outsiders of a node meet all its documents; without a largest group, some documents do.
     everywhere = F.when(F.col("few"), ~F.col("member.main")).otherwise(F.pmod(F.xxhash64("node", "member.row"), F.col("n")) < SHARED_DOCUMENTS)
     blocks = F.when(F.col("few"), 2 * F.col("blocks")).otherwise(F.col("blocks"))
@@ -266,13 +272,17 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
         "group", "member").mapInArrow(_compared, "a long, b long")
 
 
-def _connected(members: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
-    """``row`` and ``part`` of all rows with a link, after a search of all nodes of ``members`` and those below them."""
+def _connected(members: DataFrame, sets: DataFrame, parts: DataFrame, tied: bool = False) -> DataFrame:
+    """``row`` and ``part`` of all rows with a link, after a search of all nodes of ``members`` and those below them.
+
+    Where earlier trees have ``tied`` the dense groups, large first nodes branch on at once.
+    """
     while True:
         open_nodes = _unconnected(members, parts, sets)
         if open_nodes.isEmpty():
             return parts
-        links = _links(open_nodes, sets)
+        links = _links(open_nodes.filter("blocks = 1 or few") if tied else open_nodes, sets)
+        tied = False
         parts = connected_components(links.union(parts.filter("row <> part"))).toDF("row", "part")
         large = open_nodes.filter("blocks > 1 and not few").select("node", F.col("member.row").alias("row"))
         if large.isEmpty():
@@ -285,7 +295,7 @@ def _connected(members: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFra
 
 
 def _shared_nodes(sets: DataFrame) -> DataFrame:
-    """``node`` and ``row`` of the different sets that have a roughly similar one in a first node, or are in a large one."""
+    """``tree``, ``node`` and ``row`` of the different sets that have a roughly similar one in a first node, or are in a large one."""
     first = sets.select("row", "kind", F.explode("nodes").alias("node"))
     shared = first.groupBy("node").agg(F.min("kind").alias("low"), F.max("kind").alias("high"), F.count("*").alias("uses"))
     # Equal sets share all their nodes, so the first row of each stands for them everywhere.
@@ -294,8 +304,15 @@ def _shared_nodes(sets: DataFrame) -> DataFrame:
     sizes = members.groupBy("node").agg(F.count("*").alias("uses"), (F.count("*") > NODE_DOCUMENTS).alias("large"))
     sized = written(join_facts(members, sizes, "node"), "sized-nodes")
     near = sized.filter("not large").join(sets.select("row", "rough"), "row").repartition("node").sortWithinPartitions(
-        "node").mapInArrow(_roughly_near, "node long, row long")
-    return written(near.unionByName(sized.filter("large").select("node", "row")), "near-nodes")
+        "node", "row").mapInArrow(_roughly_near, "node long, rows array<long>")
+    # Trees often bring the same sets together; the first of them compares those.
+    groups = near.groupBy("rows").agg(F.min(F.struct(_tree(), F.xxhash64("node", F.get("rows", F.lit(0))).alias("node"))).alias("at"))
+    large = sized.filter("large").select(_tree(), "node", "row")
+    return written(groups.select("at.tree", "at.node", F.explode("rows").alias("row")).unionByName(large), "near-nodes")
+
+
+def _tree() -> Column:
+    return F.pmod("node", F.lit(16)).alias("tree")
 
 
 def similar_document_groups(docs: DataFrame) -> DataFrame:
@@ -315,10 +332,9 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
     wanted = sets.select("row", "n_shingles", "tokens", "same").join(members.select("row").distinct(), "row")
     full = texts.select("text").mapInArrow(_full_sets, "same binary, shingles binary").dropDuplicates(["same"])
     able = written(full.join(wanted, "same").drop("same"), "candidate-sets")
-    tree = F.pmod("node", F.lit(16))
     parts = docs.sparkSession.createDataFrame([], "row long, part long")
-    parts = _connected(members.filter(tree < FIRST_TREES), able, parts)
-    parts = _connected(members.filter(tree >= FIRST_TREES), able, parts)
+    parts = _connected(members.filter(F.col("tree") < FIRST_TREES).drop("tree"), able, parts)
+    parts = _connected(members.filter(F.col("tree") >= FIRST_TREES).drop("tree"), able, parts, tied=True)
 
     kinds = filled.groupBy("same").agg(F.min("row").alias("row"), F.min("doc_id").alias("lowest"), F.count("*").alias("uses"))
     kinds = written(kinds.join(parts, "row", "left").withColumn("part", F.coalesce("part", "row")), "distinct-sets")

@@ -24,8 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut later occurrences of repeated three-line passages; every document stays, ``n_chars`` follows its text."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
+    """Cut later occurrences of repeated three-line passages; documents left without text go, ``n_chars`` follows the text."""
+    cleaned = line_dedup.remove_repeated_lines(docs).filter(F.length(F.trim("text")) > 0)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

@@ -131,13 +131,15 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null texts are scored as empty ones.
     """
     names = [c for c in docs.columns if c != "score"]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, as workers may have no copy of this library to load its classes from.
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.vectors, model.labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = QualityModel(*shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([*[part.column(n) for n in names], pa.array(
-                    shared.value.score(term_frequencies(part.column("text"))), pa.float64())], [*names, "score"])
+                    model.score(term_frequencies(part.column("text"))), pa.float64())], [*names, "score"])
 
     return docs.select(*names).mapInArrow(score, docs.select(*names).withColumn("score", F.lit(0.0)).schema)
 

@@ -32,6 +32,7 @@ from fleetspark.functions.numeric import clip, round_half_even
 from fleetspark.operators import segments as sg
 from fleetspark.operators import sequences
 from fleetspark.operators import windows as win
+from fleetspark.operators.boosting import BoostedTrees, fit_boosted_trees_with_history
 from fleetspark.operators.scaling import MinMaxRanges
 from fleetspark.session import checkpoint_root
 
@@ -201,11 +202,15 @@ def window_features(windows: DataFrame, n_features: int = len(spec.SIGNAL_SENSOR
 
 @dataclass
 class WindowForecaster:
-    """Boosted trees over window summaries, with the scaling fitted on training units."""
+    """Boosted trees over window summaries, with the scaling fitted on training units.
+
+    ``history`` holds the errors of every training round; it isn't saved with the model.
+    """
 
     ranges: MinMaxRanges
-    model: object
+    model: BoostedTrees | None
     settings: ModelSettings
+    history: list[tuple] = field(default_factory=list)
 
     def summaries(self, readings: DataFrame, carry=()) -> DataFrame:
         """Scaled readings (nulls as 0) summarised over each reading's window, with a ``features`` vector."""
@@ -239,21 +244,18 @@ class WindowForecaster:
         return self.predict(window_features(windows, len(self.settings.features))).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/trees")
+        self.model.save(spark, f"{path}/trees")
         self.ranges.save(spark, f"{path}/ranges")
         self.settings.save(spark, f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WindowForecaster":
-        from pyspark.ml.regression import GBTRegressionModel
-
-        return cls(MinMaxRanges.load(spark, f"{path}/ranges"), GBTRegressionModel.load(f"{path}/trees"),
+        return cls(MinMaxRanges.load(spark, f"{path}/ranges"), BoostedTrees.load(spark, f"{path}/trees"),
                    ModelSettings.load(spark, f"{path}/settings"))
 
 
 def fit_window_forecaster(train_readings: DataFrame, split: DataFrame, features=spec.SIGNAL_SENSORS,
-                          length: int = spec.SEQUENCE_LENGTH, cap: int = spec.MAX_RUL, max_iter: int = 100,
-                          max_depth: int = 5, step: float = 0.1, seed: int = spec.SEED):
+                          length: int = spec.SEQUENCE_LENGTH, cap: int = spec.MAX_RUL, seed: int = spec.SEED):
     """Fit on windows of training units, stopping early on the held-out units' loss.
 
     ``split`` holds (engine_id, split) with 'train' or 'validation'.  Windows
@@ -261,7 +263,6 @@ def fit_window_forecaster(train_readings: DataFrame, split: DataFrame, features=
     scored held-out windows and the (persisted) training table.
     """
     spark = train_readings.sparkSession
-    _prepare(spark)
     train_units = split.filter(F.col("split") == "train").select(spec.UNIT)
     ranges = MinMaxRanges.fit(train_readings.join(train_units, spec.UNIT, "left_semi"), features)
     settings = ModelSettings(list(features), cap, length, seed, extra={"summary": list(SUMMARY_KINDS)})
@@ -270,14 +271,8 @@ def fit_window_forecaster(train_readings: DataFrame, split: DataFrame, features=
     data = windows.select(
         spec.UNIT, spec.CYCLE, "features", (F.col("split") == "validation").alias("is_validation"),
         F.least(F.col("_last") - F.col(spec.CYCLE), F.lit(cap)).cast("double").alias("label"))
-    # Training reads this table once per boosting round: spread it evenly over a
-    # fixed number of partitions (a long unit's windows do not stay together),
-    # and fix the row order inside them so seeded split finding is repeatable.
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = data.repartition(n_parts).sortWithinPartitions(spec.UNIT, spec.CYCLE).persist()
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                       stepSize=step, seed=seed, validationIndicatorCol="is_validation", validationTol=0.001,
-                       checkpointInterval=10, cacheNodeIds=False, maxMemoryInMB=tree_memory_mb(spark))
-    fc.model = gbt.fit(data)
+    # Spread evenly, as a long unit's windows need not stay together.
+    data = data.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).persist()
+    fc.model, fc.history = fit_boosted_trees_with_history(data, [spec.UNIT, spec.CYCLE], seed=seed)
     scored = fc.predict(data.filter(F.col("is_validation")))
     return fc, scored, data

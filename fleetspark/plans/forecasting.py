@@ -158,7 +158,7 @@ def run_rul_training(spark: SparkSession, tables_dir: str, out_dir: str | None =
     fc, scored, data, split = train_window_forecaster(spark, tables_dir)
     fc.save(spark, f"{out_dir}/model")
     m = metrics.regression_metrics(scored.withColumn("model", F.lit("validation")), "label", "predicted_rul", "model")
-    history = iteration_history(fc, data)
+    history = spark.createDataFrame(fc.history, "iteration int, loss double, mae double, val_loss double, val_mae double")
     paths = {"model": f"{out_dir}/model", "metrics": write_table(m, f"{out_dir}/metrics"),
              "history": write_table(history, f"{out_dir}/history"),
              "held_out_units": write_table(split.filter(F.col("split") == "validation"), f"{out_dir}/held_out_units")}
@@ -166,15 +166,13 @@ def run_rul_training(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return paths
 
 
-def iteration_history(fc, data: DataFrame) -> DataFrame:
-    """Squared and absolute error after every boosting iteration, on both sides of the split."""
-    spark = data.sparkSession
-    rows = []
-    for side, part in (("train", data.filter(~F.col("is_validation"))), ("validation", data.filter("is_validation"))):
-        mse = fc.model.evaluateEachIteration(part, "squared")
-        mae = fc.model.evaluateEachIteration(part, "absolute")
-        rows += [(side, i + 1, float(a), float(b)) for i, (a, b) in enumerate(zip(mse, mae))]
-    return spark.createDataFrame(rows, "side string, iteration int, loss double, mae double")
+def training_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Squared and absolute error of the window forecaster after every training round, on learned and held-out windows.
+
+    Shows where learning stops to pay off; rounds after the best one are there
+    too, though the saved model leaves their trees out.
+    """
+    return spark.read.parquet(run_rul_training(spark, tables_dir, out_dir)["history"])
 
 
 def forecast_rul_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark import spec
@@ -13,6 +13,7 @@ from fleetspark.operators import maintenance as mnt
 from fleetspark.operators import metrics
 from fleetspark.operators import models as mdl
 from fleetspark.operators import sequences
+from fleetspark.operators.boosting import fit_boosted_trees_with_history
 from fleetspark.operators.common import with_position
 from fleetspark.operators.models import ModelSettings
 from fleetspark.operators.scaling import MinMaxRanges
@@ -120,6 +121,54 @@ def holdout_split(units: DataFrame, seed: int = spec.SEED, share: float = 0.2) -
     return ranked.select(spec.UNIT, F.when(F.col("_pos") <= held, "validation").otherwise("train").alias("split"))
 
 
+def smallest_share(rows: DataFrame, keys: list[str], share: float, seed: int = spec.SEED) -> Column:
+    """True for exactly ceil(share * n) of the n ``rows``, drawn by a seeded hash of their ``keys``, which must be distinct.
+
+    Rows are counted per range of hashes; only the range that holds the limit is
+    ordered.  The draw depends on the seed and the keys alone.
+    """
+    h = F.xxhash64(F.lit(seed), *keys)
+    span, place = F.shiftright(h, 48), F.struct(h.alias("h"), *keys)
+    counts = sorted(map(tuple, rows.groupBy(span.alias("span")).count().collect()))
+    left = math.ceil(round(share * sum(n for _, n in counts), 6))
+    if not left:
+        return F.lit(False)
+    for at, n in counts:
+        if left <= n:
+            break
+        left -= n
+    limit = rows.filter(span == at).select(place.alias("p")).orderBy("p").offset(left - 1).first().p
+    types = {f.name: f.dataType for f in rows.select(*keys).schema}
+    return place <= F.struct(F.lit(limit.h).alias("h"), *[F.lit(limit[k]).cast(types[k]).alias(k) for k in keys])
+
+
+def split_leakage_check(spark: SparkSession, tables_dir: str, seed: int = spec.SEED, rounds: int = 15) -> DataFrame:
+    """Held-out accuracy of one forecaster under two splits: random windows, and whole units.
+
+    Overlapping windows of one unit are almost alike, so held-out windows drawn
+    at random look easier than units never seen.  Units without a full window
+    are left out.  Neither model stops by its held-out windows.
+    """
+    train = readings(spark, tables_dir, "train_cycles", columns=spec.SIGNAL_SENSORS)
+    long_units = train.groupBy(spec.UNIT).count().filter(F.col("count") >= spec.SEQUENCE_LENGTH)
+    split = holdout_split(long_units, seed)
+    learned = train.join(split.filter("split = 'train'"), spec.UNIT, "left_semi")
+    fc = mdl.WindowForecaster(MinMaxRanges.fit(learned, spec.SIGNAL_SENSORS), None, ModelSettings(list(spec.SIGNAL_SENSORS)))
+    label = F.least(F.col("_last") - F.col(spec.CYCLE), F.lit(spec.MAX_RUL)).cast("double")
+    windows = fc.sample_windows(train, pad_short=False).join(split, spec.UNIT).select(
+        *spec.KEYS, "features", label.alias("label"), (F.col("split") == "validation").alias("unit"))
+    out_dir = scratch_path(spark, "split-leakage")
+    windows = spark.read.parquet(write_table(windows, f"{out_dir}/windows"))
+    held = {"window": smallest_share(windows, list(spec.KEYS), 0.2, seed), "unit": F.col("unit")}
+    found = []
+    for name, out in held.items():
+        fc.model, _ = fit_boosted_trees_with_history(windows.filter(~out).withColumn("is_validation", F.lit(False)), list(spec.KEYS),
+                                                     max_rounds=rounds, patience=rounds, seed=seed)
+        found.append(fc.predict(windows.filter(out)).select(F.lit(name).alias("split"), "label", "predicted_rul"))
+    scores = metrics.regression_metrics(found[0].union(found[1]), "label", "predicted_rul", "split")
+    return scores.select("split", F.lit(windows.count()).cast("long").alias("windows"), "samples", "mae", "rmse", "r2")
+
+
 def unit_holdout_split(spark: SparkSession, tables_dir: str, seed: int = spec.SEED) -> DataFrame:
     return holdout_split(readings(spark, tables_dir, "train_cycles", columns=[], clean=False), seed)
 

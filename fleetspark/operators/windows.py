@@ -133,6 +133,17 @@ def expanding_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     unit never sits in one task and a constant series keeps a std of exactly 0.
     """
     framed = _framed(df, 0)
+    run = sg.seg_window().rowsBetween(Window.unboundedPreceding, 0)
+    running = framed.join(earlier_totals(framed, columns), [spec.UNIT, "_seg"], "inner")
+    out = []
+    for c in columns:
+        mean, std = merged_totals(c, F.count(c).over(run), F.avg(c).over(run), F.var_pop(c).over(run))
+        out += [mean.alias(f"{c}_engine_cumean"), std.alias(f"{c}_engine_custd")]
+    return running.select(*_keys(), *out)
+
+
+def earlier_totals(framed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per segment: count, mean and squared deviations of all earlier segments of its unit."""
     seg_tot = framed.groupBy(spec.UNIT, "_seg").agg(
         *[F.count(c).alias(f"_k_{c}") for c in columns], *[F.avg(c).alias(f"_m_{c}") for c in columns],
         *[(F.coalesce(F.var_pop(c), F.lit(0.0)) * F.count(c)).alias(f"_q_{c}") for c in columns])
@@ -148,24 +159,17 @@ def expanding_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         q0 = F.coalesce(F.sum(F.col(f"_q_{c}") + F.col(f"_k_{c}") * dev * dev).over(before), F.lit(0.0))
         carried += [n0.alias(f"_n0_{c}"), F.when(n0 > 0, ref + s0 / n0).alias(f"_mean0_{c}"),
                     F.when(n0 > 0, F.greatest(q0 - s0 * s0 / n0, F.lit(0.0))).alias(f"_m20_{c}")]
-    carry = seg_tot.select(spec.UNIT, "_seg", *carried)
-    run = sg.seg_window().rowsBetween(Window.unboundedPreceding, 0)
-    running = framed.join(carry, [spec.UNIT, "_seg"], "inner")
-    out = []
-    for c in columns:
-        n0, mean0, m20 = F.col(f"_n0_{c}"), F.col(f"_mean0_{c}"), F.col(f"_m20_{c}")
-        n1 = F.count(c).over(run)
-        mean1 = F.avg(c).over(run)
-        m21 = F.coalesce(F.var_pop(c).over(run), F.lit(0.0)) * n1
-        n = n0 + n1
-        delta = F.coalesce(mean1 - mean0, F.lit(0.0))
-        mean = F.when(n0 == 0, mean1).otherwise(mean0 + delta * n1 / n)
-        m2 = m20 + m21 + delta * delta * n0 * n1 / n
-        std = F.when(n0 == 0, F.coalesce(F.stddev_samp(c).over(run), F.lit(0.0))).otherwise(
-            F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - F.lit(1)))).otherwise(F.lit(0.0)))
-        out.append(mean.alias(f"{c}_engine_cumean"))
-        out.append(std.alias(f"{c}_engine_custd"))
-    return running.select(*_keys(), *out)
+    return seg_tot.select(spec.UNIT, "_seg", *carried)
+
+
+def merged_totals(c: str, n1: Column, mean1: Column, var1: Column) -> tuple[Column, Column]:
+    """Mean and sample std over the earlier segments' totals and a segment's own count, mean and variance so far."""
+    n0, m20 = F.coalesce(F.col(f"_n0_{c}"), F.lit(0)), F.coalesce(F.col(f"_m20_{c}"), F.lit(0.0))
+    n = n0 + n1
+    delta = F.coalesce(mean1 - F.col(f"_mean0_{c}"), F.lit(0.0))
+    mean = F.when(n0 == 0, mean1).otherwise(F.col(f"_mean0_{c}") + delta * n1 / n)
+    m2 = m20 + F.coalesce(var1, F.lit(0.0)) * n1 + F.when(n0 > 0, delta * delta * n0 * n1 / n).otherwise(F.lit(0.0))
+    return mean, F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - F.lit(1)))).otherwise(F.lit(0.0))
 
 
 def unit_percentile_rank(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -194,16 +198,19 @@ def unit_percentile_rank(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def cycle_features(df: DataFrame) -> DataFrame:
     """Life-stage features from the cycle and the unit's last cycle (they look ahead)."""
     base = _unit_bounds(df.select(*_keys()))
+    return base.select(*_keys(), *[v.alias(name) for name, v in cycle_columns().items()])
+
+
+def cycle_columns() -> dict[str, Column]:
+    """The life-stage features of rows that know their unit's last cycle (``_hi``)."""
     hi = F.when(F.col("_hi") == 0, F.lit(1)).otherwise(F.col("_hi")).cast("double")
-    norm = F.col(spec.CYCLE).cast("double") / hi
+    cycle = F.col(spec.CYCLE).cast("double")
+    norm = cycle / hi
     stage = (F.when(norm <= 0.25, 0).when(norm <= 0.5, 1).when(norm <= 0.75, 2).otherwise(3))
-    late = F.when(F.col(spec.CYCLE).cast("double") >= F.lit(0.7) * hi, 1).otherwise(0)
-    return base.select(
-        *_keys(), norm.alias("cycle_norm"), (F.lit(1.0) - norm).alias("remaining_life_frac"),
-        (F.col(spec.CYCLE) * F.col(spec.CYCLE)).cast("long").alias("cycle_squared"),
-        F.log1p(F.col(spec.CYCLE).cast("double")).alias("cycle_log"),
-        stage.cast("int").alias("cycle_bin_encoded"), late.cast("int").alias("late_life_flag"),
-    )
+    return {"cycle_norm": norm, "remaining_life_frac": F.lit(1.0) - norm,
+            "cycle_squared": (F.col(spec.CYCLE) * F.col(spec.CYCLE)).cast("long"), "cycle_log": F.log1p(cycle),
+            "cycle_bin_encoded": stage.cast("int"),
+            "late_life_flag": F.when(cycle >= F.lit(0.7) * hi, 1).otherwise(0).cast("int")}
 
 
 def life_percent(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from fleetspark import spec
 from fleetspark.session import scratch_path
-from fleetspark.streaming import live
+from fleetspark.streaming import live, rollup
 
 KEYS = (spec.UNIT, "run_id", spec.CYCLE)
+#: A feed that has piled up is taken in by batches of this many files.
+FILES_PER_BATCH = 1000
 
 
 def _run(spark: SparkSession, tables_dir: str, detector=None, forecaster=None) -> live.LiveOutputs:
     return live.run_live_monitor(spark, tables_dir, scratch_path(spark, "live"), detector=detector,
-                                 forecaster=forecaster, file_glob="live_readings.parquet")
+                                 forecaster=forecaster, max_files_per_trigger=FILES_PER_BATCH, file_glob="live_readings.parquet")
 
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +89,9 @@ def live_monitoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = live.last_snapshot(spark, out).first()
     return state.withColumns({"fleet_health": F.lit(snap["fleet_health"]), "fleet_risk": F.lit(snap["fleet_risk"]),
                               "fleet_events": F.lit(snap["total_events"])})
+
+
+def live_hourly_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feed condensed to one row per unit, run and hour, for long-term storage and charts."""
+    return rollup.run_hourly_rollup(spark, tables_dir, out_dir or scratch_path(spark, "live-hours"), FILES_PER_BATCH,
+                                    "live_readings.parquet")

@@ -247,6 +247,17 @@ def forecast_windows(forecaster, accepted: DataFrame) -> DataFrame:
                                                          "confidence", "risk_category", "maintenance_urgency")
 
 
+def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                file_glob: str | None = None) -> DataFrame:
+    """The feed's Parquet files in ``source_dir`` as a stream."""
+    reader = spark.readStream.schema(LIVE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(source_dir)
+
+
 def run_live_monitor(spark: SparkSession, source_dir: str, out_root: str, detector=None, forecaster=None,
                      max_files_per_trigger: int | None = None, file_glob: str | None = None,
                      idle_timeout_ms: int | None = None) -> LiveOutputs:
@@ -259,12 +270,7 @@ def run_live_monitor(spark: SparkSession, source_dir: str, out_root: str, detect
     and a later call picks up only new files.
     """
     out = LiveOutputs(out_root)
-    reader = spark.readStream.schema(LIVE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source_dir)
+    stream = feed_stream(spark, source_dir, max_files_per_trigger, file_glob)
     query = (monitored(stream, with_windows=forecaster is not None, idle_timeout_ms=idle_timeout_ms).writeStream
              .foreachBatch(lambda df, bid: process_batch(spark, out, df, bid, detector, forecaster))
              .option("checkpointLocation", out.path("checkpoint"))

@@ -4,8 +4,8 @@ The feed is read as a stream with a fixed schema.  One keyed stateful step
 (``applyInPandasWithState`` by engine and run) accepts a reading only when its
 cycle exceeds every earlier-arrived cycle of its run (dropping repeats and
 late, out-of-order rows), scores it against the run's previous readings and
-tracks health and degradation.  State per key is bounded: the last 30
-readings, the last 20 scores and a few counters.  Status rules are stateless
+tracks health and degradation.  State per key is small: the last 30
+readings, the last 20 scores, a few counters and the ranges of cycles seen.  Status rules are stateless
 column expressions after that step.
 
 Each micro-batch is written by ``foreachBatch`` into folders keyed by the
@@ -16,6 +16,7 @@ merged from the previous version, so replaying a batch leaves it unchanged.
 
 from __future__ import annotations
 
+import bisect
 import logging
 from dataclasses import dataclass
 
@@ -52,6 +53,7 @@ STATE_SCHEMA = StructType([
     StructField("first_score", LongType()),
     StructField("count", LongType()),
     StructField("last_event", LongType()),
+    StructField("seen", ArrayType(ArrayType(LongType()))),
 ])
 
 OUT_FIELDS = ([StructField("status_in", StringType()), StructField("message_id", LongType()),
@@ -72,11 +74,24 @@ def clean_feed(feed: DataFrame, max_rul: float = spec.MAX_RUL) -> DataFrame:
         F.coalesce(finite("rul"), F.lit(float(max_rul))).alias("rul"), *[finite(c).alias(c) for c in MEASURES])
 
 
+def first_sight(seen: list[list[int]], cycle: int) -> bool:
+    """Whether ``cycle`` is new to ``seen``, sorted [first, last] ranges of cycles, to which it is added."""
+    i = bisect.bisect_right(seen, cycle, key=lambda r: r[0])
+    if i and cycle <= seen[i - 1][1]:
+        return False
+    joins_left, joins_right = i > 0 and seen[i - 1][1] == cycle - 1, i < len(seen) and seen[i][0] == cycle + 1
+    start = seen[i - 1][0] if joins_left else cycle
+    end = seen[i][1] if joins_right else cycle
+    seen[i - joins_left:i + joins_right] = [[start, end]]
+    return True
+
+
 def monitor_key(key, batches, state, with_windows=False, idle_timeout_ms=None):
     """Stateful step for one (engine_id, run_id): accept, score and track health, in arrival order.
 
     State holds the last 30 accepted sensor rows, the last 20 scores (as
-    integers), the first score and the count of accepted readings.  With
+    integers), the first score, the count of accepted readings and the ranges of
+    cycles seen, by which a repeat of a late or older message is still known as one.  With
     ``with_windows`` each reading with 30 accepted readings so far also
     carries that window (oldest first) for forecasting.  With
     ``idle_timeout_ms`` the state of a run expires once the feed's watermark
@@ -87,19 +102,21 @@ def monitor_key(key, batches, state, with_windows=False, idle_timeout_ms=None):
         state.remove()
         return
     if state.exists:
-        last_cycle, history, scores, first_score, count, last_event = state.get
+        last_cycle, history, scores, first_score, count, last_event, seen = state.get
         history = [list(r) for r in (history or [])]
         scores = list(scores or [])
+        seen = [list(r) for r in seen]
     else:
-        last_cycle, history, scores, first_score, count, last_event = None, [], [], None, 0, 0
+        last_cycle, history, scores, first_score, count, last_event, seen = None, [], [], None, 0, 0, []
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["received_at", "message_id"], kind="mergesort")
     out = []
     for row in pdf.itertuples(index=False):
         rec = row._asdict()
         cyc = int(rec[spec.CYCLE])
+        new = first_sight(seen, cyc)
         if last_cycle is not None and cyc <= last_cycle:
-            rec.update(status_in="repeat" if cyc == last_cycle else "late", anomaly_score=None,
+            rec.update(status_in="late" if new else "repeat", anomaly_score=None,
                        health_score=None, degradation_rate=None, window=None)
             out.append(rec)
             continue
@@ -119,7 +136,7 @@ def monitor_key(key, batches, state, with_windows=False, idle_timeout_ms=None):
         last_cycle = cyc
         last_event = max(last_event, pd.Timestamp(rec["event_time"]).value // 1_000_000)
         out.append(rec)
-    state.update((last_cycle, history, scores, first_score, count, int(last_event)))
+    state.update((last_cycle, history, scores, first_score, count, int(last_event), seen))
     if idle_timeout_ms:
         # Expire when the watermark (latest event time less the idle period) passes this run's last reading.
         state.setTimeoutTimestamp(max(int(last_event), int(state.getCurrentWatermarkMs()), 1))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark import spec
+from fleetspark.plans import live as jobs
 from fleetspark.streaming import live, rules
 
 KEYS = ["engine_id", "run_id", "cycle"]
@@ -39,7 +40,8 @@ def made_up_feed():
     late = [r for r in rows if r[1] == 2 and r[3] == 30][0]
     rows = [r for r in rows if not (r[1] == 2 and r[3] == 30)]
     c33 = [r for r in rows if r[1] == 2 and r[3] == 33][0]
-    rows.append(late[:5] + (c33[5] + dt.timedelta(minutes=1),) + late[6:])
+    for minutes in (1, 70):  # delivered twice, the second time after newer cycles
+        rows.append(late[:5] + (c33[5] + dt.timedelta(minutes=minutes),) + late[6:])
     return rows
 
 
@@ -93,14 +95,15 @@ def test_stream_equals_twin_after_restart(spark, feed_dir):
     assert counts["late"] >= 1 and counts["repeat"] >= 1
     snap = live.last_snapshot(spark, outputs).first()
     assert snap["active_units"] == 2
-    # Per-batch fates add up to the fates the batch twin gives every message.
+    # A message delivered again is a repeat, whatever arrived in between.
     per_batch = live.ingest_counts(spark, outputs).collect()
     assert len(per_batch) >= 2
     fates = {}
-    last = {}
+    last, seen = {}, set()
     for r in sorted(made_up_feed(), key=lambda r: (r[5], r[0])):
         key, cyc = (r[1], r[2]), r[3]
-        fate = "accepted" if key not in last or cyc > last[key] else ("repeat" if cyc == last[key] else "late")
+        fate = "repeat" if r[0] in seen else "accepted" if key not in last or cyc > last[key] else "late"
+        seen.add(r[0])
         last[key] = max(cyc, last.get(key, cyc))
         fates[fate] = fates.get(fate, 0) + 1
     assert {f: sum(r[f"{f}_messages"] for r in per_batch) for f in ("accepted", "repeat", "late")} == {
@@ -172,3 +175,15 @@ def test_repeats_alone_do_not_shorten_a_runs_life(spark):
     repeat = pdf[pdf.cycle == pdf.cycle.max()]
     out = list(live.monitor_key((2, 1), iter([repeat]), state, idle_timeout_ms=live.IDLE_TIMEOUT_MS))
     assert set(out[0].status_in) == {"repeat"} and state.duration == last
+
+
+def test_cycles_seen_are_kept_as_ranges():
+    seen, cycles = [], [5, 1, 3, 2, 9, 2, 4, 5, 8, 1]
+    assert [live.first_sight(seen, c) for c in cycles] == [c not in cycles[:i] for i, c in enumerate(cycles)]
+    assert seen == [[1, 5], [8, 9]]
+
+
+def test_every_repeated_delivery_counts(spark, sf001):
+    feed = spark.read.parquet(os.path.join(sf001, "live_readings.parquet"))
+    counts = jobs.stream_ingest_counts(spark, sf001).agg(F.sum("repeat_messages")).first()[0]
+    assert counts == feed.count() - feed.select("message_id").distinct().count()

@@ -134,10 +134,11 @@ def expanding_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     framed = _framed(df, 0)
     run = sg.seg_window().rowsBetween(Window.unboundedPreceding, 0)
-    running = framed.join(earlier_totals(framed, columns), [spec.UNIT, "_seg"], "inner")
+    running = framed.join(earlier_totals(framed, columns), [spec.UNIT, "_seg"], "inner").withColumns(
+        {f"_{name}_{c}": f(c).over(run) for c in columns for name, f in (("n1", F.count), ("mean1", F.avg), ("var1", F.var_pop))})
     out = []
     for c in columns:
-        mean, std = merged_totals(c, F.count(c).over(run), F.avg(c).over(run), F.var_pop(c).over(run))
+        mean, std = merged_totals(c, *[F.col(f"_{name}_{c}") for name in ("n1", "mean1", "var1")])
         out += [mean.alias(f"{c}_engine_cumean"), std.alias(f"{c}_engine_custd")]
     return running.select(*_keys(), *out)
 

@@ -290,11 +290,9 @@ def write_alert_report(recs: DataFrame, path: str, priorities: Sequence[str] = (
     """Write the alert lines (most urgent first) and a one-row status that says so when there are none."""
     from fleetspark.sources.sinks import write_table
 
-    alerts = alert_messages(recs, priorities)
-    write_table(alerts.coalesce(1).sortWithinPartitions(F.col("urgency_score").desc(), F.col(spec.UNIT)),
-                f"{path}/alerts")
+    write_table(alert_messages(recs, priorities), f"{path}/alerts")  # sorted ranges, one file each
     written = recs.sparkSession.read.parquet(f"{path}/alerts")
     status = written.agg(F.count("*").cast("long").alias("alerts")).withColumn(
         "status", F.when(F.col("alerts") == 0, F.lit("no unit needs an alert")).otherwise(F.lit("alerts raised")))
     write_table(status, f"{path}/status")
-    return written
+    return written.orderBy(F.col("urgency_score").desc_nulls_last(), F.col(spec.UNIT))

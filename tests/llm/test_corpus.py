@@ -86,6 +86,16 @@ def test_near_duplicates_match_brute_force(docs, pairs, empty):
     assert shingle_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_large_clusters_are_stored_once(docs, spark, monkeypatch):
+    want, folders = {tuple(r) for r in shingle_join.near_duplicate_groups(docs).collect()}, []
+    folder_of = shingle_join.shared_folder
+    monkeypatch.setattr(shingle_join, "BLOCK_DOCUMENTS", 1)
+    monkeypatch.setattr(shingle_join, "shared_folder", lambda *args: folders.append(folder_of(*args)) or folders[-1])
+    assert {tuple(r) for r in shingle_join.near_duplicate_groups(docs).collect()} == want
+    rows = [r.row for r in spark.read.parquet(folders[0]).select("row").collect()]
+    assert len(rows) == len(set(rows)) > 2
+
+
 def test_equal_texts_share_one_that_stays(docs, pairs, empty):
     rows = exact_dedup.equal_text_groups(docs, bucket_bytes=500).collect()
     reduced = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t)

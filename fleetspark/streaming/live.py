@@ -266,13 +266,16 @@ def forecast_windows(forecaster, accepted: DataFrame) -> DataFrame:
 
 def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
                 file_glob: str | None = None) -> DataFrame:
-    """The feed's Parquet files in ``source_dir`` as a stream."""
+    """The feed's Parquet files in ``source_dir`` as a stream.
+
+    ``file_glob`` limits them to the matching entries of the folder, each of
+    which may be one file or a folder of files.
+    """
     reader = spark.readStream.schema(LIVE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source_dir)
+    # In braces even a plain name is a pattern; a plain path would have to be a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{file_glob}}}" if file_glob else source_dir)
 
 
 def run_live_monitor(spark: SparkSession, source_dir: str, out_root: str, detector=None, forecaster=None,
@@ -280,7 +283,7 @@ def run_live_monitor(spark: SparkSession, source_dir: str, out_root: str, detect
                      idle_timeout_ms: int | None = None) -> LiveOutputs:
     """Process everything available in ``source_dir`` (Parquet files of the feed) and stop.
 
-    ``file_glob`` limits the stream to matching file names in the folder.
+    ``file_glob`` limits the stream to matching files and subfolders of the folder.
     By default every run keeps its state; ``idle_timeout_ms`` drops that of runs silent that long.
 
     Restartable: the checkpoint under ``out_root`` records progress and state,

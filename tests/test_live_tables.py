@@ -34,6 +34,7 @@ def feeds(spark, tmp_path_factory):
     ("live_monitoring_stream", 2),
     ("stream_anomaly_score", 80),
     ("stream_event_log", 20),
+    ("stream_health_and_degradation", 80),
 ])
 def test_folder_of_files_is_found(spark, feeds, name, rows):
     assert getattr(jobs, name)(spark, f"{feeds}/folder").count() == rows

@@ -37,6 +37,7 @@ def feeds(spark, tmp_path_factory):
     ("stream_health_and_degradation", 80),
     ("stream_fleet_snapshot", 1),
     ("stream_ingest_readings", 80),
+    ("stream_ingest_counts", 1),
 ])
 def test_folder_of_files_is_found(spark, feeds, name, rows):
     assert getattr(jobs, name)(spark, f"{feeds}/folder").count() == rows

@@ -38,6 +38,7 @@ def feeds(spark, tmp_path_factory):
     ("stream_fleet_snapshot", 1),
     ("stream_ingest_readings", 80),
     ("stream_ingest_counts", 1),
+    ("stream_status_rules", 80),
 ])
 def test_folder_of_files_is_found(spark, feeds, name, rows):
     assert getattr(jobs, name)(spark, f"{feeds}/folder").count() == rows

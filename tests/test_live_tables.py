@@ -39,6 +39,7 @@ def feeds(spark, tmp_path_factory):
     ("stream_ingest_readings", 80),
     ("stream_ingest_counts", 1),
     ("stream_status_rules", 80),
+    ("stream_unit_history", 80),
 ])
 def test_folder_of_files_is_found(spark, feeds, name, rows):
     assert getattr(jobs, name)(spark, f"{feeds}/folder").count() == rows

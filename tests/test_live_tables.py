@@ -41,6 +41,7 @@ def feeds(spark, tmp_path_factory):
     ("stream_status_rules", 80),
     ("stream_unit_history", 80),
     ("stream_model_score", 80),
+    ("stream_rul_forecast", 22),
 ])
 def test_folder_of_files_is_found(spark, feeds, name, rows):
     assert getattr(jobs, name)(spark, f"{feeds}/folder").count() == rows

@@ -205,3 +205,19 @@ def test_window_summaries_across_segments(spark, tiny_segments):
     want = kernels.window_summary([r["window"] for r in arrays], 1)
     have = np.array([[r[c] for c in sequences.summary_columns(["a"])] for r in got])
     assert have.shape == want.shape and np.allclose(have, want, rtol=1e-6, atol=1e-6)
+
+
+def test_long_unit_is_spread_over_tasks(spark):
+    rows = [(1, block * 65536 + k, float(block + k)) for block in range(16) for k in range(1, 8)]
+    df = spark.createDataFrame(rows, "engine_id long, cycle long, sensor_2 double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = win.baseline_deviation(df, ["sensor_2"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.cycle, r.sensor_2_dev_from_init) for r in found} == {(cycle, abs(x - 3.0)) for _, cycle, x in rows}
+    assert len({r.task for r in found}) > 1

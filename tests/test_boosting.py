@@ -55,6 +55,26 @@ def test_best_split_matches_brute_force():
     assert np.allclose(means[0] * boosting.SCALE, [error[bins[:, 2] <= 3].mean(), error[bins[:, 2] > 3].mean()])
 
 
+def test_places_match_a_walk_down_the_tree():
+    rng = np.random.default_rng(6)
+    bins, feature, cut = rng.integers(0, 6, (4, 300)).astype(np.uint8), rng.integers(0, 4, 31), rng.integers(0, 6, 31)
+    for depth in range(6):
+        want = []
+        for row in bins.T:
+            at = 0
+            for _ in range(depth):
+                at = 2 * at + 1 + int(row[feature[at]] > cut[at])
+            want.append(at - (2 ** depth - 1))
+        assert boosting.places(bins, feature, cut, depth).tolist() == want
+
+
+def test_only_the_smaller_child_of_a_node_is_added_up():
+    sums = np.zeros((3, 2, 4, 2))
+    sums[:, 1, :, 1] = [[5, 1, 1, 1], [1, 1, 1, 5], [2, 2, 2, 2]]
+    counted = boosting.smaller_children(sums, np.array([1, 1, 1]), np.array([0, 2, 1]))
+    assert counted.tolist() == [False, True, True, False, True, False]
+
+
 def test_training_history_job(spark):
     rows = forecasting.training_history(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).orderBy("iteration").collect()
     assert [r.iteration for r in rows] == list(range(1, len(rows) + 1))

@@ -62,6 +62,11 @@ def test_ema_long_unit_matches_direct_sum(spark):
     assert all(abs(g - w) < 1e-9 * max(1, abs(w)) for g, w in zip(got, want))
 
 
+def test_ema_sends_readings_to_their_blocks_once(spark, one_unit):
+    plan = win.exponential_moving_averages(one_unit, ["x"], [3])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_ema_carries_over_a_long_run_of_nulls(spark):
     rows = [(7, i + 1, {0: 4.0, 1: 6.0, 1700: 9.0}.get(i)) for i in range(1702)]
     df = spark.createDataFrame(rows, "engine_id long, cycle long, x double")

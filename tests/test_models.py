@@ -11,6 +11,7 @@ from fleetspark import spec
 from fleetspark.operators import models as mdl
 from fleetspark.operators.isolation_forest import IsolationForest, IsolationForestModel
 from fleetspark.operators.one_class import OneClassBoundary
+from fleetspark.operators.scaling import MinMaxRanges
 from fleetspark.plans import forecasting
 from fleetspark.sources.tables import readings
 
@@ -58,6 +59,22 @@ def test_one_class_boundary_rate(spark, blob):
     assert (out.sort_values("boundary_score")["cycle"].head(30) < 15).sum() >= 10
 
 
+def test_one_class_sums_take_one_pass(spark, blob):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    boundary = OneClassBoundary(S, n_components=20)
+    ranges = MinMaxRanges.fit(blob, S)
+    weights, phases = np.ones((len(S), 20)), np.zeros(20)
+    n, nv, total, viol = boundary._partial(blob.mapInArrow(count, blob.schema), ranges, weights, phases, np.zeros(20), 1.0)
+    assert (n, nv, seen.value) == (1500, 1500, 1500)
+    assert np.allclose(total, viol)
+
+
 def test_holdout_split(spark):
     units = spark.range(1, 23).withColumnRenamed("id", "engine_id")
     a = forecasting.holdout_split(units, seed=42)

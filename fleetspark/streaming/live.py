@@ -109,43 +109,41 @@ def monitor_key(key, batches, state, with_windows=False, idle_timeout_ms=None):
     else:
         last_cycle, history, scores, first_score, count, last_event, seen = None, [], [], None, 0, 0, []
     pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "message_id"], kind="mergesort")
-    out = []
-    for row in pdf.itertuples(index=False):
-        rec = row._asdict()
-        cyc = int(rec[spec.CYCLE])
-        new = first_sight(seen, cyc)
-        if last_cycle is not None and cyc <= last_cycle:
-            rec.update(status_in="late" if new else "repeat", anomaly_score=None,
-                       health_score=None, degradation_rate=None, window=None)
-            out.append(rec)
-            continue
-        values = np.array([np.nan if rec[c] is None or pd.isna(rec[c]) else float(rec[c]) for c in SENSORS])
-        hist = np.array(history, dtype="float64").reshape(-1, len(SENSORS))
-        score = rules.reading_score(hist, values, float(rec["rul"]))
-        si = int(np.rint(score * rules.SCALE))
-        count += 1
-        if first_score is None:
-            first_score = si
-        scores = (scores + [si])[-rules.HEALTH_WINDOW:]
-        history = (history + [[float(v) for v in values]])[-HISTORY_KEEP:]
-        window = history if with_windows and len(history) >= HISTORY_KEEP else None
-        rec.update(status_in="accepted", anomaly_score=score, health_score=rules.health_from(scores),
-                   degradation_rate=rules.degradation_from(scores, first_score, count),
-                   window=[[None if np.isnan(v) else v for v in r] for r in window] if window is not None else None)
-        last_cycle = cyc
-        last_event = max(last_event, pd.Timestamp(rec["event_time"]).value // 1_000_000)
-        out.append(rec)
-    state.update((last_cycle, history, scores, first_score, count, int(last_event), seen))
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["received_at", "message_id"], kind="mergesort", ignore_index=True)
+    cycles = pdf[spec.CYCLE].astype("int64").to_numpy()
+    new = np.array([first_sight(seen, c) for c in cycles.tolist()])
+    highest = np.maximum.accumulate(cycles if last_cycle is None else np.maximum(cycles, last_cycle))
+    accepted = cycles > np.append(cycles[0] - 1 if last_cycle is None else last_cycle, highest[:-1])
+    taken = pdf[accepted]
+    values = taken[list(SENSORS)].to_numpy(dtype="float64", na_value=np.nan)
+    found = rules.reading_scores(np.array(history, dtype="float64").reshape(-1, len(SENSORS)), values,
+                                 taken["rul"].to_numpy(dtype="float64"))
+    steps = np.rint(found * rules.SCALE).astype("int64")
+    if first_score is None and len(steps):
+        first_score = int(steps[0])
+    measured = np.full((3, len(pdf)), np.nan)
+    measured[:, accepted] = (found, rules.running_health(scores, steps),
+                             rules.running_degradation(scores, steps, first_score, count))
+    windows = np.full(len(pdf), None)
+    if with_windows:
+        rows = [[None if v is None or np.isnan(v) else v for v in r] for r in history + values.tolist()]
+        for i, end in zip(np.flatnonzero(accepted), range(len(history) + 1, len(rows) + 1)):
+            if end >= HISTORY_KEEP:
+                windows[i] = rows[end - HISTORY_KEEP:end]
+    latest = taken["event_time"].max()
+    if pd.notna(latest):
+        last_event = max(last_event, pd.Timestamp(latest).value // 1_000_000)
+    state.update((int(highest[-1]), (history + values[-HISTORY_KEEP:].tolist())[-HISTORY_KEEP:],
+                  (scores + steps.tolist())[-rules.HEALTH_WINDOW:], first_score, count + len(steps), int(last_event), seen))
     if idle_timeout_ms:
         # Expire when the watermark (latest event time less the idle period) passes this run's last reading.
         state.setTimeoutTimestamp(max(int(last_event), int(state.getCurrentWatermarkMs()), 1))
-    if out:
-        frame = pd.DataFrame(out)
-        frame = frame[[f.name for f in OUT_FIELDS]]
-        for c in ("message_id", spec.UNIT, "run_id", spec.CYCLE):
-            frame[c] = frame[c].astype("int64")
-        yield frame
+    columns = dict(pdf.items()) | dict(zip(("anomaly_score", "health_score", "degradation_rate"), measured)) | {
+        "status_in": np.where(accepted, "accepted", np.where(new, "late", "repeat")), "window": windows}
+    keys = ("message_id", spec.UNIT, "run_id", spec.CYCLE)
+    yield pd.DataFrame({f.name: columns[f.name].astype("int64") if f.name in keys else columns[f.name] for f in OUT_FIELDS})
 
 
 def monitored(stream: DataFrame, with_windows: bool = False, idle_timeout_ms: int | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Live monitoring rules: the per-reading anomaly score, running health and
 degradation, and the status rules, in both forms the library needs.
 
-* ``reading_score``, ``health_from`` and ``degradation_from`` run inside the
-  stream's per-key state step, one reading at a time.
+* ``reading_scores``, ``running_health`` and ``running_degradation`` run inside
+  the stream's per-key state step, on all new readings of a run at once.
 * ``score_twin`` computes exactly the same values over a whole table with
   window functions, as the batch counterpart and test reference.
 
@@ -12,8 +12,6 @@ order of summation.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,57 +33,60 @@ MAX_DEGRADATION = 0.1
 SCALE = 10000            # scores are kept as integers of 1/10,000
 
 
-def interpolated_percentile(values: np.ndarray, q: float) -> float:
-    s = np.sort(values)
-    pos = q * (len(s) - 1)
-    lo = int(math.floor(pos))
-    hi = min(lo + 1, len(s) - 1)
-    return float(s[lo] + (pos - lo) * (s[hi] - s[lo]))
-
-
-def rint_places(x: float, places: int) -> float:
-    scale = 10.0 ** places
-    return float(np.rint(x * scale) / scale)
+def reading_scores(history: np.ndarray, readings: np.ndarray, rul: np.ndarray, max_rul: float = spec.MAX_RUL) -> np.ndarray:
+    """Score of each of a run's next ``readings`` against the up to HISTORY readings before it.
 
-
-def reading_score(history: np.ndarray, current: np.ndarray, rul: float, max_rul: float = spec.MAX_RUL) -> float:
-    """Score of one reading against up to HISTORY earlier readings (rows x sensors, NaN for missing)."""
-    if history.shape[0] < MIN_HISTORY:
-        return BASELINE_SCORE
-    ds = []
-    for j in range(history.shape[1]):
-        x = current[j]
-        col = history[:, j]
-        col = col[~np.isnan(col)]
-        if np.isnan(x) or col.size < 2:
-            continue
-        sd = float(np.std(col, ddof=1))
-        if sd < MIN_STD:
-            continue
-        ds.append(min(abs(x - float(np.mean(col))) / sd / Z_SCALE, 1.0))
-    if not ds:
-        return BASELINE_SCORE
-    p = interpolated_percentile(np.array(ds), SCORE_PERCENTILE)
-    term = max(0.0, (1.0 - rul / max_rul) * RUL_WEIGHT)
-    return rint_places(min(p + term, 1.0), 4)
-
-
-def health_from(scores_int: list[int]) -> float:
-    recent = scores_int[-HEALTH_WINDOW:]
-    if not recent:
-        return 100.0
-    n = len(recent)
-    tenths = (n * SCALE - sum(recent)) / (n * 10.0)
-    return min(max(float(np.rint(tenths)) / 10.0, 0.0), 100.0)
-
-
-def degradation_from(scores_int: list[int], first: int, count: int) -> float:
-    if count < 3:
-        return 0.0
-    k = min(count, TREND_WINDOW) - 1
-    prev = scores_int[-TREND_WINDOW] if count >= TREND_WINDOW else first
-    rate = (scores_int[-1] - prev) / (SCALE * float(k))
-    return min(max(rate, 0.0), MAX_DEGRADATION)
+    Both tables have a row per reading and a column per sensor, NaN for missing;
+    ``history`` holds what came before the first of ``readings``.  Every sum runs
+    from the oldest value to the newest, so a score does not depend on which
+    readings are handed over together.
+    """
+    n, known = len(readings), len(history)
+    rows = np.concatenate([np.full((max(HISTORY - known, 0), readings.shape[1]), np.nan), history[-HISTORY:], readings])
+    there = ~np.isnan(rows)
+    values = np.where(there, rows, 0.0)
+    count, total, squares = (np.zeros(readings.shape) for _ in range(3))
+    for k in range(HISTORY):
+        count += there[k:k + n]
+        total += values[k:k + n]
+    mean = total / np.maximum(count, 1)
+    for k in range(HISTORY):
+        squares += np.where(there[k:k + n], values[k:k + n] - mean, 0.0) ** 2
+    sd = np.sqrt(squares / np.maximum(count - 1, 1))
+    usable = there[HISTORY:] & (count >= 2) & (sd >= MIN_STD)
+    far = np.abs(values[HISTORY:] - mean) / np.where(usable, sd, 1.0) / Z_SCALE
+    far = np.sort(np.where(usable, np.minimum(far, 1.0), np.inf), axis=1)
+    sensors = usable.sum(axis=1)
+    place = SCORE_PERCENTILE * np.maximum(sensors - 1, 0)
+    low = np.floor(place).astype(int)
+    scored = (sensors > 0) & (known + np.arange(n) >= MIN_HISTORY)
+    at = np.arange(n)[scored]
+    first = far[at, low[scored]]
+    above = far[at, np.minimum(low + 1, sensors - 1)[scored]]
+    percentile = first + (place - low)[scored] * (above - first)
+    term = np.maximum(0.0, (1.0 - rul[scored] / max_rul) * RUL_WEIGHT)
+    found = np.full(n, BASELINE_SCORE)
+    found[scored] = np.rint(np.minimum(percentile + term, 1.0) * SCALE) / SCALE
+    return found
+
+
+def running_health(earlier: list[int], scores: np.ndarray) -> np.ndarray:
+    """Health after each of ``scores``; ``earlier`` holds the run's scores before them, the last HEALTH_WINDOW at least."""
+    sums = np.concatenate([[0], np.cumsum(np.concatenate([earlier, scores]).astype("int64"))])
+    end = len(earlier) + 1 + np.arange(len(scores))
+    n = np.minimum(end, HEALTH_WINDOW)
+    tenths = (n * SCALE - (sums[end] - sums[end - n])) / (n * 10.0)
+    return np.clip(np.rint(tenths) / 10.0, 0.0, 100.0)
+
+
+def running_degradation(earlier: list[int], scores: np.ndarray, first: int, count: int) -> np.ndarray:
+    """Mean step of the latest scores after each of ``scores``, which follow the run's first ``count`` ones."""
+    known = np.concatenate([earlier, scores]).astype("int64")
+    so_far = count + 1 + np.arange(len(scores))
+    back = len(earlier) + np.arange(len(scores)) - (TREND_WINDOW - 1)
+    before = np.where(so_far >= TREND_WINDOW, known[np.maximum(back, 0)], first)
+    steps = np.maximum(np.minimum(so_far, TREND_WINDOW) - 1, 1)
+    return np.where(so_far < 3, 0.0, np.clip((scores - before) / (SCALE * steps.astype(float)), 0.0, MAX_DEGRADATION))
 
 
 def failure_risk(rul: Column, score: Column, health: Column, degradation: Column,

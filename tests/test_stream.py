@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +188,18 @@ def test_every_repeated_delivery_counts(spark, sf001):
     feed = spark.read.parquet(os.path.join(sf001, "live_readings.parquet"))
     counts = jobs.stream_ingest_counts(spark, sf001).agg(F.sum("repeat_messages")).first()[0]
     assert counts == feed.count() - feed.select("message_id").distinct().count()
+
+
+def test_readings_scored_together_score_as_one_by_one():
+    rng = np.random.default_rng(5)
+    readings, rul = rng.normal(500, 3, (70, 14)), rng.uniform(0, 150, 70)
+    readings[rng.random(readings.shape) < 0.1] = np.nan
+    readings[:, 3] = 7.0  # a sensor that never varies doesn't count
+    none = readings[:0]
+    together = rules.reading_scores(none, readings, rul)
+    alone = [rules.reading_scores(readings[max(i - 30, 0):i], readings[i:i + 1], rul[i:i + 1])[0] for i in range(70)]
+    assert together.tolist() == alone and set(together[:5]) == {rules.BASELINE_SCORE}
+    past, now = readings[20:50], readings[50]
+    far = [min(abs(now[j] - np.nanmean(past[:, j])) / np.nanstd(past[:, j], ddof=1) / 4, 1) for j in range(14)
+           if j != 3 and not np.isnan(now[j])]
+    assert together[50] == pytest.approx(min(np.percentile(far, 80) + max(0, (1 - rul[50] / 125) * 0.15), 1), abs=6e-5)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark import spec
+from fleetspark.functions import kernels
 from fleetspark.operators import models as mdl
 from fleetspark.operators.isolation_forest import IsolationForest, IsolationForestModel
 from fleetspark.operators.one_class import OneClassBoundary
@@ -41,6 +42,14 @@ def test_isolation_forest_flags_planted_outliers(spark, blob):
     assert np.allclose(merged["anomaly_score_raw_x"], merged["anomaly_score_raw_y"])
 
 
+def test_every_row_reaches_its_leaf():
+    # The root splits feature 0 at 0.5; its right child splits feature 1 at 0.2.
+    tree = ([0, -1, 1, -1, -1], [0.5, 0, 0.2, 0, 0], [1, -1, 3, -1, -1], [2, -1, 4, -1, -1], [6, 2, 4, 1, 3])
+    rows = np.array([[0.1, 0.9], [0.5, 0.1], [0.7, 0.2]])
+    lengths = kernels.forest_path_lengths(rows, [kernels.walkable_tree(tree)])
+    assert lengths.tolist() == [1 + 1, 2 + 0, 2 + kernels.average_path([3])[0]]
+
+
 def test_isolation_forest_round_trip(spark, blob):
     model = IsolationForest(S, n_trees=20, seed=5).fit(blob)
     path = tempfile.mkdtemp(prefix="iforest-")

@@ -67,3 +67,11 @@ def test_forest_learns_alike_from_any_order(steps, monkeypatch, region):
     assert scored.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0] < 16
     importances = fits[0].featureImportances.toArray()
     assert np.isclose(importances.sum(), 1) and importances[2] < 0.05
+
+
+def test_sensor_importance_lists_the_five_best(spark, tables):
+    ranked = forecasting.sensor_importance(spark, tables).orderBy("rank").collect()
+    shares = [r.importance for r in ranked]
+    assert [r["rank"] for r in ranked] == [1, 2, 3, 4, 5]
+    assert shares == sorted(shares, reverse=True) and 0 <= shares[-1] and sum(shares) <= 1
+    assert len({r.sensor for r in ranked} & set(spec.SIGNAL_SENSORS)) == 5

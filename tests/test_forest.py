@@ -75,3 +75,9 @@ def test_sensor_importance_lists_the_five_best(spark, tables):
     assert [r["rank"] for r in ranked] == [1, 2, 3, 4, 5]
     assert shares == sorted(shares, reverse=True) and 0 <= shares[-1] and sum(shares) <= 1
     assert len({r.sensor for r in ranked} & set(spec.SIGNAL_SENSORS)) == 5
+
+
+def test_reloaded_forest_forecasts_the_same(spark, tables):
+    rows = forecasting.model_save_and_reload(spark, tables).collect()
+    assert len(rows) == spark.read.parquet(f"{tables}/test_cycles.parquet").select("engine_id").distinct().count()
+    assert all(r.predicted_before == r.predicted_after and (r.feature_count, r.label_cap) == (14, 125) for r in rows)

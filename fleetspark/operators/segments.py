Lag features: leave units within one cycle block where they are

Symptom: lag_sensor_features shuffled three times the readings it needed: every reading went to its unit and cycle block for de-duplication, and then twice more to its segment.
Evidence: On 2.08 million readings it wrote 501 MB of shuffle data and read 654 MB; 331 MB of what it wrote were the two later shuffles.
Fix: A unit within one cycle block is complete after the de-duplication, so its lags are taken and back-filled there. Only longer units are cut into segments, in one shuffle instead of two.
Effect: at 1 GB of input CPU 1707 -> 1078 s, shuffle 5.00 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 810 -> 772 MB; at 6 GB of input CPU 8540 -> 3956 s, shuffle 29.96 -> 11.12 GB, spill 0.08 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 1412 -> 1412 MB; with hot keys, at 1 GB of input CPU 1829 -> 939 s, shuffle 5.00 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 810 -> 772 MB.

@@ -72,6 +72,40 @@ def segmented(positioned: DataFrame, halo: int, segment_rows: int | None = None)
     return spread(out, spec.UNIT, "_seg")
 
 
+def by_length(df: DataFrame, halo: int) -> tuple[DataFrame, DataFrame]:
+    """Readings of units within one cycle block, and those of longer units, cut into segments with ``halo`` rows.
+
+    De-duplicated readings lie together by unit and block, so a unit within
+    one block is complete where it is: it stays there as one segment, and only
+    longer units are shuffled again.  Both parts carry ``_p``, ``_n``, ``_hi``,
+    ``_seg`` and ``_halo``, and windows over ``in_segment`` suit both.  Expects
+    one row per (engine_id, cycle); rows without a unit or cycle are left out.
+    """
+    staged = df if "_blk" in df.columns else df.withColumn("_blk", block_of(F.col(spec.CYCLE), BLOCK_CYCLES))
+    unit = Window.partitionBy(spec.UNIT)
+    before = unit.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = staged.groupBy(spec.UNIT, "_blk").agg(F.count("*").alias("_c"), F.max(spec.CYCLE).alias("_bh")).select(
+        spec.UNIT, "_blk", "_c", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off0"),
+        F.sum("_c").over(unit).alias("_n"), F.max("_bh").over(unit).alias("_hi"))
+    longer = blocks.filter(F.col("_n") > F.col("_c")).drop("_c")
+    placed = staged.filter(F.col(spec.UNIT).isNotNull() & F.col("_blk").isNotNull())
+
+    rank = F.row_number().over(Window.partitionBy(spec.UNIT, "_blk").orderBy(spec.CYCLE))
+    cut = placed.join(longer, [spec.UNIT, "_blk"]).withColumn("_p", F.col("_off0") + rank - 1).drop("_off0", "_blk")
+
+    rows = in_segment()
+    every = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = placed.join(longer, [spec.UNIT, "_blk"], "left_anti").withColumnRenamed("_blk", "_seg").withColumns({
+        "_p": F.row_number().over(rows).cast("long") - 1, "_n": F.count("*").over(every),
+        "_hi": F.max(spec.CYCLE).over(every), "_halo": F.lit(False)})
+    return whole, segmented(cut, halo)
+
+
+def in_segment() -> Window:
+    """Rows of one segment of one unit, by cycle."""
+    return Window.partitionBy(spec.UNIT, "_seg").orderBy(spec.CYCLE)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash the rows on ``keys`` into the session's shuffle partition count.
 

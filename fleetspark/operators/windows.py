@@ -61,16 +61,31 @@ def rolling_stats(df: DataFrame, columns: Sequence[str], window: int = 5) -> Dat
 def lag_features(df: DataFrame, columns: Sequence[str], lags: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Value k rows earlier, back-filled from the next non-null lag later in the unit.
 
+    A unit within one cycle block is lagged and back-filled where its readings
+    lie; only longer units are cut into segments.
+    """
+    whole, cut = sg.by_length(df, max(lags))
+    latest_first = Window.partitionBy(spec.UNIT, "_seg").orderBy(F.desc(spec.CYCLE))
+    names = {f"{c}_lag_{k}": (c, k) for c in columns for k in lags}
+    lagged = whole.select(*_keys(), "_seg", *[F.lead(c, k).over(latest_first).alias(name) for name, (c, k) in names.items()])
+    later = latest_first.rowsBetween(Window.unboundedPreceding, 0)
+    filled = lagged.select(*_keys(), *[F.last(name, ignorenulls=True).over(later).alias(name) for name in names])
+    return filled.unionByName(_lags_across_segments(cut, columns, lags))
+
+
+def _lags_across_segments(framed: DataFrame, columns: Sequence[str], lags: Sequence[int]) -> DataFrame:
+    """Back-filled lags of units cut into segments.
+
     The back-filled lag at position p is the first non-null value at a position
     in [max(p - k, 0), n - 1 - k]; a unit of k rows or fewer has none.  The
     forward search runs per segment (a running ``last`` in descending order)
     and continues into later segments through a one-row-per-segment table.
     """
-    k_max = max(lags)
-    framed = _framed(df, k_max)
-    desc = Window.partitionBy(spec.UNIT, "_seg").orderBy(F.col("_p").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    nxt = {c: F.last(F.when(F.col(c).isNotNull(), F.struct(F.col("_p").alias("p"), F.col(c).alias("x"))),
+    desc = Window.partitionBy(spec.UNIT, "_seg").orderBy(F.desc(spec.CYCLE)).rowsBetween(Window.unboundedPreceding, 0)
+    # A unit's last readings are no one's lag.  Left out here, the table below needs the same columns as the rows
+    # themselves, and both are made from one shuffle.
+    is_lag = F.col("_p") < F.col("_n") - F.lit(min(lags))
+    nxt = {c: F.last(F.when(is_lag & F.col(c).isNotNull(), F.struct(F.col("_p").alias("p"), F.col(c).alias("x"))),
                      ignorenulls=True).over(desc) for c in columns}
     staged = framed.select(*_keys(), "_p", "_n", "_seg", "_halo", *[nxt[c].alias(f"_f_{c}") for c in columns])
     # First non-null value of every later segment, carried back to each segment.
@@ -84,7 +99,7 @@ def lag_features(df: DataFrame, columns: Sequence[str], lags: Sequence[int] = (1
     full = staged.join(carry, [spec.UNIT, "_seg"], "left").select(
         *_keys(), "_p", "_n", "_seg", "_halo",
         *[F.coalesce(F.col(f"_f_{c}"), F.col(f"_c_{c}")).alias(f"_f_{c}") for c in columns])
-    w = sg.seg_window()
+    w = sg.in_segment()
     first_row = w.rowsBetween(Window.unboundedPreceding, 0)
     out = []
     for c in columns:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators import health as health_ops
 from fleetspark.operators import sequences
 from fleetspark.operators import windows as win
+from fleetspark.sources.tables import distinct_readings
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,28 @@ def test_lags(spark, one_unit):
     assert _col(win.lag_features(one_unit, ["x"], [4]), "x_lag_4") == [None] * 4
 
 
+def _shuffles_by_segment(df):
+    """How often the plan that ran sent rows to the segments of their unit."""
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    return sum("REPARTITION_BY_NUM" in node and "ReusedExchange" not in node for node in ran.splitlines())
+
+
+def test_lags_of_short_units_need_no_further_shuffle(spark, one_unit):
+    assert _shuffles_by_segment(win.lag_features(distinct_readings(one_unit), ["x"])) == 0
+    long_unit = spark.createDataFrame([(1, 1, 1.0), (1, 70000, 3.0), (2, 1, 5.0), (2, 2, 6.0)], one_unit.schema)
+    lags = win.lag_features(distinct_readings(long_unit), ["x"], [1])
+    assert _shuffles_by_segment(lags) == 1
+    assert _col(lags, "x_lag_1") == [1, 1, 5, 5]
+
+
+def test_lags_of_repeated_and_unplaced_readings(spark, one_unit):
+    # Made up for the test: readings without a unit or cycle are left out, copies count once.
+    rows = [(1, 1, None), (1, 2, 3.0), (1, 2, 3.0), (1, 3, 4.0), (None, 1, 8.0), (2, None, 9.0), (3, 1, 7.0)]
+    found = win.lag_features(distinct_readings(spark.createDataFrame(rows, one_unit.schema)), ["x"], [1])
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3.0), (1, 2, 3.0), (1, 3, 3.0), (3, 1, None)]
+
+
 def test_baseline_slope_ema_rank_bins(spark, one_unit):
     assert _col(win.baseline_deviation(one_unit, ["x"]), "x_dev_from_init") == [2.5, 0.5, 0.5, 3.5]
     assert approx(_col(win.trend_slopes(one_unit, ["x"], 3), "x_trend_slope_3")) == [0, 2, 1, 2]
